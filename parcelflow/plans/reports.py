@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelflow.operators import dashboards, facts
+from parcelflow.operators import reports as ops
 from parcelflow.sources import landed
 
 
@@ -52,3 +53,112 @@ def delivery_type_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def courier_last_location(spark: SparkSession, folder: str) -> DataFrame:
     return dashboards.courier_last_location(landed.delivery_log(spark, folder))
+
+
+
+def daily_demand_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.daily_demand_by_product(landed.order_log(spark, folder))
+
+
+def unclassified_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.unclassified_fact_rows(landed_facts(spark, folder))
+
+
+def stockout_days(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.stockout_days(landed.stock_snapshot(spark, folder), landed.order_log(spark, folder))
+
+
+def daily_status_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.daily_status_mix(landed.order_log(spark, folder))
+
+
+def orders_without_stock_row(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.orders_without_stock_row(landed.order_log(spark, folder), landed.stock_snapshot(spark, folder))
+
+
+def courier_daily_distance(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.courier_daily_distance(landed.delivery_log(spark, folder))
+
+
+def courier_daily_last_location(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.courier_daily_last_location(landed.delivery_log(spark, folder))
+
+
+def order_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.order_lifecycle(landed.order_log(spark, folder))
+
+
+def carry_over_orders_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.carry_over_orders_daily(landed.order_log(spark, folder))
+
+
+def unmatched_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.unmatched_orders(landed.order_log(spark, folder), landed.delivery_log(spark, folder))
+
+
+def delivery_customer_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.delivery_customer_mismatch(landed.order_log(spark, folder), landed.delivery_log(spark, folder))
+
+
+def duplicate_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.duplicate_landed_rows(landed.order_log(spark, folder), landed.delivery_log(spark, folder))
+
+
+def daily_order_value(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.daily_order_value(landed_facts(spark, folder))
+
+
+def courier_daily_load(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.courier_daily_load(landed.delivery_log(spark, folder))
+
+
+def courier_avg_delivery_time(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.courier_avg_delivery_time(landed_facts(spark, folder))
+
+
+def hourly_order_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.hourly_order_volume(landed.order_log(spark, folder))
+
+
+def repeat_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.repeat_customers(landed.order_log(spark, folder))
+
+
+def cancellation_rate_by_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.cancellation_rate_by_warehouse(landed.order_log(spark, folder))
+
+
+def category_daily_quantity(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.category_daily_quantity(landed.order_log(spark, folder), landed.catalogue(spark, folder))
+
+
+def status_vocabulary_report(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.status_vocabulary_report(landed.order_log(spark, folder), landed.delivery_log(spark, folder))
+
+
+def data_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.data_quality_profile(landed.order_log(spark, folder), landed.delivery_log(spark, folder))
+
+
+def product_sales_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.product_sales_rank(landed.order_log(spark, folder))
+
+
+def catalogue_stock_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.catalogue_stock_mismatch(landed.catalogue(spark, folder), landed.stock_snapshot(spark, folder))
+
+
+def warehouse_stock_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.warehouse_stock_summary(landed.stock_snapshot(spark, folder))
+
+
+def duplicate_catalogue_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.duplicate_catalogue_documents(landed.catalogue(spark, folder))
+
+
+def feed_backlog_by_partition(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.feed_backlog_by_partition(landed.feed_messages(spark, folder))
+
+
+def courier_gps_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.courier_gps_sessions(landed.delivery_log(spark, folder))
