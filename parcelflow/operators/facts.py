@@ -147,3 +147,19 @@ JOIN delivery_log d
 def with_facts(sql_body: str) -> str:
     """Reference SQL over the fact table, given as a ``facts`` CTE."""
     return f"WITH facts AS ({FACTS_SQL})\n{sql_body}"
+
+
+# Reference SQL of one run date's joined fact rows (run date 2026-03-30), before classification.
+BUILD_DAILY_FACTS_SQL = """
+SELECT o.sysrundate, o.order_id, d.lat, d.lon, o.product_id, o.inventory_source AS warehouse_id,
+       o.quantity, o.price, o.customer_id, d.courier_id, o.order_ts, d.gps_ts, d.delivery_ts,
+       o.sameday_order_status, d.sameday_delivery_status, '' AS final_order_status,
+       '' AS final_delivery_status, '' AS ordercycle_indicator
+FROM order_log o
+JOIN delivery_log d
+  ON o.sysrundate = d.sysrundate AND o.order_id = d.order_id AND o.customer_id = d.customer_id
+WHERE o.sysrundate = DATE '2026-03-30'
+"""
+
+# Reference SQL of one run date's classified fact rows (run date 2026-03-30).
+CLASSIFY_ORDER_CYCLE_SQL = with_facts("SELECT * FROM facts WHERE sysrundate = DATE '2026-03-30'")

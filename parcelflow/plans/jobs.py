@@ -77,13 +77,13 @@ def backfill_outcomes(records: DataFrame) -> DataFrame:
     judged = None
     for target in schemas.TABLE_SCHEMAS:
         part = backfill_records(records, target).select(
-            "file_name", "target_table", "shape", "record",
+            "file_name", "target_table", "shape", "position", "record",
             landing.is_json_object(F.col("record")).alias("is_object"), "accepted")
         judged = part if judged is None else judged.unionByName(part)
     per_file = judged.groupBy("file_name", "target_table").agg(
         F.first("shape").alias("shape"), F.count("record").alias("n"),
         F.count(F.when(F.col("record").isNotNull() & ~F.col("is_object"), 1)).alias("non_objects"),
-        F.count(F.when(F.col("record").isNull() & (F.col("shape").isin("array", "wrapped")), 1))
+        F.count(F.when(F.col("record").isNull() & F.col("position").isNotNull(), 1))
         .alias("null_elements"),
         F.count(F.when(~F.col("accepted"), 1)).alias("failed"))
     outcome = (F.when(F.col("shape") == "empty", "empty").when(F.col("shape") == "invalid", "invalid")
