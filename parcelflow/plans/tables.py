@@ -7,8 +7,9 @@
 - ``orders_feed`` / ``delivery_feed`` hold rows landed from the topics, with
   the message they came from, partitioned by micro-batch id (``load_id``). A
   replayed micro-batch overwrites its own partition, so it never adds rows
-  twice. Each feed table names its saved topic position (a streaming
-  checkpoint folder) in a table property; a recreated table gets a new one.
+  twice. Each feed table keeps its saved topic position (the streaming
+  checkpoint) in a hidden ``_position`` folder inside the table's own folder:
+  dropping the table drops its position, and a recreated table starts over.
 - ``orders_all`` / ``delivery_all`` are views: history rows plus feed rows,
   in the nine table columns. Readers use these.
 - ``*_rejects`` keep quarantined records with their reason.
@@ -73,21 +74,20 @@ class Tables:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
-    def _create(self, table: str, columns: str, partition: str | None = None,
-                properties: dict[str, str] | None = None) -> None:
+    def _create(self, table: str, columns: str, partition: str | None = None) -> None:
         part = f" PARTITIONED BY ({partition})" if partition else ""
-        props = ""
-        if properties:
-            props = " TBLPROPERTIES (" + ", ".join(f"'{k}' = '{v}'" for k, v in properties.items()) + ")"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet{part}{props}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet{part}")
+
+    def position(self, table: str) -> str:
+        """Streaming checkpoint of a table that a stream writes, inside the table's folder."""
+        return f"{self.location}/{table.lower()}/_position"
 
     # ---------------------------------------------------------------- feeds
 
     def create_feed(self, feed: str) -> None:
-        """Feed and rejects tables of one topic, with a fresh saved position, and the reader view."""
-        position = f"{self.location}/_positions/{feed}-{uuid.uuid4().hex[:12]}"
+        """Feed and rejects tables of one topic, and the reader view."""
         self._create(f"{feed}_feed", f"{LINEAGE}, {ddl(schemas.TABLE_SCHEMAS[feed])}, load_id BIGINT",
-                     "load_id", {"position": position})
+                     "load_id")
         self._create(f"{feed}_rejects", f"{REJECT_COLUMNS}, load_id BIGINT", "load_id")
         cols = ", ".join(f"`{f.name}`" for f in schemas.TABLE_SCHEMAS[feed].fields)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(feed + '_all')} AS "
@@ -101,8 +101,7 @@ class Tables:
         self.create_feed(feed)
 
     def feed_position(self, feed: str) -> str:
-        props = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(feed + '_feed')} ('position')").collect()
-        return props[0]["value"]
+        return self.position(f"{feed}_feed")
 
     def write_batch(self, df: DataFrame, table: str, load_id: int) -> None:
         """Replace micro-batch ``load_id`` of a feed or rejects table (idempotent on replay)."""

@@ -37,10 +37,8 @@ class Changelog:
     def run(self, stream: DataFrame, output_mode: str = "update", trigger: dict | None = None,
             on_batch=None) -> None:
         """Run the query until the sources are drained (``availableNow`` by default)."""
-        self.tables._create(self.name, ddl(stream.schema) + ", load_id BIGINT", "load_id",
-                            {"position": f"{self.tables.location}/_positions/{self.name}-{uuid.uuid4().hex[:8]}"})
-        position = self.tables.spark.sql(
-            f"SHOW TBLPROPERTIES {self.tables.name(self.name)} ('position')").collect()[0]["value"]
+        self.tables._create(self.name, ddl(stream.schema) + ", load_id BIGINT", "load_id")
+        position = self.tables.position(self.name)
 
         def write(batch: DataFrame, batch_id: int) -> None:
             self.tables.write_batch(batch, self.name, batch_id)
