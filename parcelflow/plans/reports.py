@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelflow.operators import dashboards, facts
+from parcelflow.operators import baskets, models, sketches, zones
 from parcelflow.operators import reports as ops
 from parcelflow.sources import landed
 
@@ -162,3 +163,43 @@ def feed_backlog_by_partition(spark: SparkSession, folder: str) -> DataFrame:
 
 def courier_gps_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return ops.courier_gps_sessions(landed.delivery_log(spark, folder))
+
+
+def product_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.product_pair_counts(landed.order_log(spark, folder))
+
+
+def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.frequent_product_sets(landed.order_log(spark, folder))
+
+
+def approx_daily_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_daily_customers(landed.order_log(spark, folder))
+
+
+def approx_daily_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_daily_orders(landed_facts(spark, folder))
+
+
+def approx_delivery_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_delivery_time_percentiles(landed_facts(spark, folder))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_top_products(landed.order_log(spark, folder))
+
+
+def delivery_time_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.delivery_time_model(landed_facts(spark, folder))
+
+
+def cancellation_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.cancellation_model(landed.order_log(spark, folder))
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.demand_forecast(landed.order_log(spark, folder))
+
+
+def delivery_zone_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return zones.delivery_zone_clusters(landed.delivery_log(spark, folder))
