@@ -100,23 +100,40 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dphi, dlmb = p2 - p1, F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2 * 6371.0) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    # Clamp rounding error above 1; a NULL input stays NULL (``least`` would skip it).
+    root = F.sqrt(a)
+    return F.lit(2 * 6371.0) * F.asin(F.when(root > 1.0, F.lit(1.0)).otherwise(root))
 
 
 def courier_daily_distance(delivery: DataFrame) -> DataFrame:
-    """Kilometres along each courier's fixes per run date, in time order."""
+    """Kilometres along each courier's fixes per run date, in time order.
+
+    Fixes are ordered by gps_ts, then order_id, lat and lon. The walk is cut
+    into one-minute buckets: consecutive fixes are paired inside a bucket
+    (window over that bucket only), and each bucket's first fix is joined to
+    the previous bucket's last fix over the per-bucket table. No task ever
+    sorts a whole courier-day, however many fixes one courier has.
+    """
     fixes = (delivery.select("sysrundate", "courier_id", "gps_ts", "order_id", "lat", "lon",
                              plain_decimal("lat").alias("y"), plain_decimal("lon").alias("x"))
              .where(F.col("sysrundate").isNotNull() & F.col("courier_id").isNotNull()
-                    & F.col("gps_ts").isNotNull() & F.col("y").isNotNull() & F.col("x").isNotNull()))
-    w = Window.partitionBy("sysrundate", "courier_id").orderBy(
-        F.asc_nulls_first("gps_ts"), F.asc_nulls_first("order_id"), F.asc_nulls_first("lat"),
-        F.asc_nulls_first("lon"))
-    step = haversine_km(F.lag("y").over(w), F.lag("x").over(w), F.col("y"), F.col("x"))
-    return (fixes.withColumn("step", step)
-            .groupBy("sysrundate", "courier_id")
-            .agg(F.count(F.lit(1)).alias("fixes"),
-                 F.coalesce(F.sum("step"), F.lit(0.0)).alias("distance_km")))
+                    & F.col("gps_ts").isNotNull() & F.col("y").isNotNull() & F.col("x").isNotNull())
+             .withColumn("bucket", F.date_trunc("minute", "gps_ts")))
+    group = ["sysrundate", "courier_id"]
+    order = [F.asc_nulls_first(c) for c in ("gps_ts", "order_id", "lat", "lon")]
+    inside = Window.partitionBy(*group, "bucket").orderBy(*order)
+    step = haversine_km(F.lag("y").over(inside), F.lag("x").over(inside), F.col("y"), F.col("x"))
+    rank_key = F.struct("gps_ts", "order_id", "lat", "lon")
+    buckets = (fixes.withColumn("step", step).groupBy(*group, "bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("step").alias("km"),
+        F.min_by(F.struct("y", "x"), rank_key).alias("first"),
+        F.max_by(F.struct("y", "x"), rank_key).alias("last")))
+    across = Window.partitionBy(*group).orderBy("bucket")
+    bridge = haversine_km(F.lag("last.y").over(across), F.lag("last.x").over(across),
+                          F.col("first.y"), F.col("first.x"))
+    return (buckets.withColumn("bridge", bridge).groupBy(*group).agg(
+        F.sum("n").alias("fixes"),
+        (F.coalesce(F.sum("km"), F.lit(0.0)) + F.coalesce(F.sum("bridge"), F.lit(0.0))).alias("distance_km")))
 
 
 def courier_daily_last_location(delivery: DataFrame) -> DataFrame:
@@ -359,13 +376,33 @@ def feed_backlog_by_partition(messages: DataFrame) -> DataFrame:
 
 
 def courier_gps_sessions(delivery: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Activity sessions per courier: a gap of more than ``gap_minutes`` starts a new one."""
-    fixes = delivery.where(F.col("courier_id").isNotNull() & F.col("gps_ts").isNotNull())
-    w = Window.partitionBy("courier_id").orderBy("gps_ts")
-    gap = F.col("gps_ts") - F.lag("gps_ts").over(w)
-    starts = F.when(gap > F.expr(f"INTERVAL {gap_minutes} MINUTES"), 1).otherwise(0)
-    numbered = (fixes.withColumn("brk", starts)
-                .withColumn("session", F.sum("brk").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    """Activity sessions per courier: a gap of more than ``gap_minutes`` starts a new one.
+
+    Two levels, so one busy courier never lands in a single task: fixes are
+    compared with their predecessor inside one-minute buckets; a bucket's
+    first fix takes its predecessor from the previous bucket's last fix, and
+    session numbers inside a bucket are offset by the breaks of earlier
+    buckets, both from windows over the small per-bucket table.
+    """
+    fixes = (delivery.where(F.col("courier_id").isNotNull() & F.col("gps_ts").isNotNull())
+             .select("courier_id", "gps_ts", "order_id")
+             .withColumn("bucket", F.date_trunc("minute", "gps_ts")))
+    inside = Window.partitionBy("courier_id", "bucket").orderBy("gps_ts")
+    across = Window.partitionBy("courier_id").orderBy("bucket")
+    edges = (fixes.groupBy("courier_id", "bucket").agg(F.max("gps_ts").alias("last_ts"))
+             .withColumn("before", F.lag("last_ts").over(across)).drop("last_ts"))
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    prev = F.coalesce(F.lag("gps_ts").over(inside), F.col("before"))
+    flagged = (fixes.join(edges, ["courier_id", "bucket"])
+               .withColumn("brk", F.when(prev.isNull() | (F.col("gps_ts") - prev > gap), 1).otherwise(0)))
+    local = flagged.withColumn(
+        "local", F.sum("brk").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+    offsets = (flagged.groupBy("courier_id", "bucket").agg(F.sum("brk").alias("b"))
+               .withColumn("offset", F.coalesce(
+                   F.sum("b").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .drop("b"))
+    numbered = local.join(offsets, ["courier_id", "bucket"]).withColumn(
+        "session", F.col("offset") + F.col("local"))
     return (numbered.groupBy("courier_id", "session").agg(
         F.min("gps_ts").alias("session_start"), F.max("gps_ts").alias("session_end"),
         F.count(F.lit(1)).alias("fixes"), F.count_distinct("order_id").alias("orders"))
@@ -430,8 +467,8 @@ WITH f AS (SELECT sysrundate, courier_id, gps_ts, order_id, lat, lon,
            WINDOW w AS (PARTITION BY sysrundate, courier_id ORDER BY gps_ts ASC NULLS FIRST,
                         order_id ASC NULLS FIRST, lat ASC NULLS FIRST, lon ASC NULLS FIRST))
 SELECT sysrundate, courier_id, COUNT(*) AS fixes,
-       COALESCE(SUM(2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((radians(y) - radians(py)) / 2), 2)
-           + cos(radians(py)) * cos(radians(y)) * pow(sin((radians(x) - radians(px)) / 2), 2))))), 0.0)
+       COALESCE(SUM(CASE WHEN py IS NOT NULL THEN 2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((radians(y) - radians(py)) / 2), 2)
+           + cos(radians(py)) * cos(radians(y)) * pow(sin((radians(x) - radians(px)) / 2), 2)))) END), 0.0)
          AS distance_km
 FROM s GROUP BY 1, 2
 """

@@ -50,8 +50,9 @@ def approx_top_products(orders: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts are combined map-side per task (a hot product becomes one partial
     count per task), and only one row per product reaches the shuffle; the
-    grand total is summed over those per-product rows. The counts are exact,
-    which is within any error budget of a sketch.
+    grand total is summed over those per-product rows (bounded by the
+    catalogue, not by the order volume), so the table is read once. The
+    counts are exact, which is within any error budget of a sketch.
     """
     per_product = orders.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     total = F.sum("n").over(Window.partitionBy())

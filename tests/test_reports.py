@@ -38,3 +38,39 @@ def test_fact_table_matches_reference_sql(spark, request, which):
     got = rows_of(r.build_facts_all_dates(spark, folder))
     want = duck(folder).execute(f.FACTS_SQL).fetchall()
     assert_same_rows(got, want)
+
+
+def test_courier_distance_hand_computed(spark):
+    import datetime as dt
+    from parcelflow import schemas
+    day, t = dt.date(2026, 3, 1), dt.datetime(2026, 3, 1, 10, 0, 0)
+    rows = [
+        # Made-up fixes: one degree of latitude apart, then back, then an unreadable one.
+        (day, 1, "10.0", "20.0", "C1", "U1", t, None, "In Transit"),
+        (day, 2, "11.0", "20.0", "C1", "U1", t + dt.timedelta(minutes=5), None, "In Transit"),
+        (day, 3, "10.0", "20.0", "C1", "U1", t + dt.timedelta(hours=2), None, "In Transit"),
+        (day, 4, "abc", "20.0", "C1", "U1", t + dt.timedelta(hours=3), None, "In Transit"),
+        (day, 5, "12,5", "20.0", "C2", "U1", t, None, "In Transit"),
+        (day, 6, "12.0", "20.0", "C3", "U1", t, None, "In Transit"),
+    ]
+    out = {r.courier_id: r for r in o.courier_daily_distance(spark.createDataFrame(rows, schemas.DELIVERY)).collect()}
+    one_degree = 6371.0 * 3.141592653589793 / 180
+    assert out["C1"].fixes == 3 and abs(out["C1"].distance_km - 2 * one_degree) < 1e-6
+    assert "C2" not in out
+    assert out["C3"].fixes == 1 and out["C3"].distance_km == 0.0
+
+
+def test_gps_sessions_hand_computed(spark):
+    import datetime as dt
+    from parcelflow import schemas
+    day, t = dt.date(2026, 3, 1), dt.datetime(2026, 3, 1, 23, 50, 0)
+    gaps = [0, 30, 30, 31, 0]  # minutes after the previous fix; 30 stays, 31 splits
+    rows, ts = [], t
+    for i, g in enumerate(gaps):
+        ts = ts + dt.timedelta(minutes=g)
+        rows.append((day, i % 2, "1.0", "1.0", "C1", "U1", ts, None, "In Transit"))
+    rows.append((day, 9, "1.0", "1.0", None, "U1", t, None, "In Transit"))
+    got = sorted((r.session_start, r.session_end, r.fixes, r.orders)
+                 for r in o.courier_gps_sessions(spark.createDataFrame(rows, schemas.DELIVERY)).collect())
+    assert got == [(t, t + dt.timedelta(minutes=60), 3, 2),
+                   (t + dt.timedelta(minutes=91), t + dt.timedelta(minutes=91), 2, 2)]
