@@ -664,3 +664,34 @@ SELECT courier_id, MIN(gps_ts) AS session_start, MAX(gps_ts) AS session_end, COU
        COUNT(DISTINCT order_id) AS orders
 FROM s GROUP BY courier_id, session
 """
+
+
+def late_landed_orders(orders: DataFrame) -> DataFrame:
+    """Orders that first landed on the run date after the day they were placed.
+
+    An order's first run date is the least sysrundate of its rows; a late row
+    is one on that first date whose order_ts falls on the previous calendar
+    day (placed shortly before midnight). Per run date and warehouse: late
+    rows, distinct late orders, and their mean minutes before midnight.
+    """
+    keyed = orders.where(F.col("order_id").isNotNull() & F.col("sysrundate").isNotNull())
+    first = keyed.groupBy("order_id").agg(F.min("sysrundate").alias("first_rundate"))
+    late = (keyed.join(first, "order_id")
+            .where((F.col("sysrundate") == F.col("first_rundate"))
+                   & (date_of("order_ts") == F.date_sub("sysrundate", 1))))
+    to_midnight = F.timestamp_diff("MINUTE", F.col("order_ts"), F.col("sysrundate").cast("timestamp_ntz"))
+    return late.groupBy("sysrundate", "inventory_source").agg(
+        F.count(F.lit(1)).alias("late_rows"), F.count_distinct("order_id").alias("late_orders"),
+        rounded_avg(to_midnight, 4).alias("avg_minutes_before_midnight"))
+
+
+LATE_LANDED_ORDERS_SQL = f"""
+WITH k AS (SELECT * FROM order_log WHERE order_id IS NOT NULL AND sysrundate IS NOT NULL),
+     f AS (SELECT order_id, MIN(sysrundate) AS first_rundate FROM k GROUP BY 1),
+     l AS (SELECT k.*, date_sub('minute', k.order_ts, CAST(k.sysrundate AS TIMESTAMP)) AS m
+           FROM k JOIN f ON k.order_id = f.order_id
+           WHERE k.sysrundate = f.first_rundate AND CAST(k.order_ts AS DATE) = k.sysrundate - INTERVAL 1 DAY)
+SELECT sysrundate, inventory_source, COUNT(*) AS late_rows, COUNT(DISTINCT order_id) AS late_orders,
+       {sql_rounded_avg('SUM(m)', 'COUNT(m)', 4)} AS avg_minutes_before_midnight
+FROM l GROUP BY 1, 2
+"""

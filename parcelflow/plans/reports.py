@@ -6,6 +6,8 @@ tables as ``<name>.parquet``, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelflow.operators import dashboards, facts
@@ -203,3 +205,15 @@ def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_zone_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return zones.delivery_zone_clusters(landed.delivery_log(spark, folder))
+
+
+def late_landed_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.late_landed_orders(landed.order_log(spark, folder))
+
+
+def stock_cover_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days of stock left per inventory row at the median daily demand of the last 28 run dates."""
+    from parcelflow.operators import inventory
+    orders = landed.order_log(spark, folder)
+    return inventory.stock_cover_days(landed.stock_snapshot(spark, folder),
+                                      models.demand_forecast(orders, train_end=dt.date(2026, 3, 30)))

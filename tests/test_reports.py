@@ -19,6 +19,7 @@ NAMES = [
     "category_daily_quantity", "status_vocabulary_report", "data_quality_profile",
     "product_sales_rank", "catalogue_stock_mismatch", "warehouse_stock_summary",
     "duplicate_catalogue_documents", "feed_backlog_by_partition", "courier_gps_sessions",
+    "late_landed_orders",
 ]
 TOLERANCE = {"courier_daily_distance": 1e-6}
 
@@ -74,3 +75,13 @@ def test_gps_sessions_hand_computed(spark):
                  for r in o.courier_gps_sessions(spark.createDataFrame(rows, schemas.DELIVERY)).collect())
     assert got == [(t, t + dt.timedelta(minutes=60), 3, 2),
                    (t + dt.timedelta(minutes=91), t + dt.timedelta(minutes=91), 2, 2)]
+
+
+def test_stock_cover_days(spark, sf001):
+    rows = r.stock_cover_days(spark, sf001).collect()
+    assert len(rows) == spark.read.parquet(sf001 + "/stock_snapshot.parquet").count()
+    for row in rows:
+        if row.cover_days is not None:
+            assert abs(row.cover_days * row.daily_demand - row.stock_level) < 1e-6
+        else:
+            assert row.daily_demand == 0 or row.stock_level is None
