@@ -29,17 +29,21 @@ def join_orders_deliveries(orders: DataFrame, delivery: DataFrame,
     """Fact rows with empty derived statuses, for one run date or for all of them.
 
     Without a run date every date is processed in one plan, each order row meeting
-    the delivery rows of its own run date.
+    the delivery rows of its own run date. With one, both sides are cut to that
+    date first and joined on (order_id, customer_id) alone, the keys the
+    orders and delivery tables are bucketed by, so the join needs no shuffle.
     """
+    keys = JOIN_KEYS
     if run_date is not None:
         orders = orders.where(F.col("sysrundate") == F.lit(run_date))
-        delivery = delivery.where(F.col("sysrundate") == F.lit(run_date))
+        delivery = delivery.where(F.col("sysrundate") == F.lit(run_date)).drop("sysrundate")
+        keys = ["order_id", "customer_id"]
     o = orders.select("sysrundate", "order_id", "product_id",
                       F.col("inventory_source").alias("warehouse_id"), "quantity", "price",
                       "customer_id", "order_ts", "sameday_order_status")
-    d = delivery.select("sysrundate", "order_id", "customer_id", "lat", "lon", "courier_id",
-                        "gps_ts", "delivery_ts", "sameday_delivery_status")
-    joined = o.join(d, JOIN_KEYS, "inner")
+    d = delivery.select(*[c for c in ("sysrundate", "order_id", "customer_id") if c in delivery.columns],
+                        "lat", "lon", "courier_id", "gps_ts", "delivery_ts", "sameday_delivery_status")
+    joined = o.join(d, keys, "inner")
     empty = F.lit("")
     return joined.select(
         "sysrundate", "order_id", "lat", "lon", "product_id", "warehouse_id", "quantity",

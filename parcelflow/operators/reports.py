@@ -65,11 +65,11 @@ def stockout_days(stock: DataFrame, orders: DataFrame) -> DataFrame:
     keys = ["product_id", "warehouse_id"]
     with_orders = (rows.where(F.col("stock_level") >= 0).join(demand, keys)
                    .where(F.col("demand") > F.col("stock_level")))
-    dates = orders.where(F.col("sysrundate").isNotNull()).select("sysrundate")
+    dates = orders.where(F.col("sysrundate").isNotNull()).select("sysrundate").distinct()
     first, last = dates.agg(F.min("sysrundate")).scalar(), dates.agg(F.max("sysrundate")).scalar()
     negative = (rows.where(F.col("stock_level") < 0)
                 .withColumn("sysrundate", F.explode(F.sequence(first, last)))
-                .join(dates.distinct(), "sysrundate", "left_semi")
+                .join(dates, "sysrundate", "left_semi")
                 .join(demand, ["sysrundate", *keys], "left")
                 .withColumn("demand", F.coalesce("demand", F.lit(0).cast("long"))))
     cols = ["sysrundate", "product_id", "warehouse_id", "stock_level", "demand"]

@@ -2,7 +2,10 @@
 
 - ``orders``, ``delivery`` and ``masterdata`` are partitioned by ``sysrundate``:
   replacing or deleting a run date is a partition operation, and a date
-  filter prunes partitions.
+  filter prunes partitions. ``orders`` and ``delivery`` are also bucketed by
+  (order_id, customer_id) into the same number of buckets, so one run date's
+  fact join reads both sides co-located and needs no shuffle. Size the
+  buckets so one bucket of one date is about a file's worth (~1 GB).
 - ``inventory`` is one snapshot, replaced whole (staged first).
 - ``orders_feed`` / ``delivery_feed`` hold rows landed from the topics, with
   the message they came from, partitioned by micro-batch id (``load_id``). A
@@ -53,14 +56,16 @@ class Tables:
 
     @classmethod
     def create(cls, spark: SparkSession, location: str | None = None,
-               database: str | None = None) -> "Tables":
+               database: str | None = None, buckets: int = 8) -> "Tables":
         """Create the database (at ``location``) and every table in it, if absent."""
         database = database or f"parcelflow_{uuid.uuid4().hex[:12]}"
         location = location or fresh_folder(spark, database)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
         tables = cls(spark, database, location)
         for name in HISTORY_TABLES:
-            tables._create(name, ddl(schemas.TABLE_SCHEMAS[name]), "sysrundate")
+            bucketing = f"CLUSTERED BY (order_id, customer_id) INTO {buckets} BUCKETS" \
+                if name in FEEDS else None
+            tables._create(name, ddl(schemas.TABLE_SCHEMAS[name]), "sysrundate", bucketing)
         tables._create("inventory", ddl(schemas.INVENTORY))
         tables._create("inventory_rejects", ddl(schemas.CATALOGUE) + ", doc_id STRING, reject_reason STRING")
         tables._create("file_rejects", FILE_REJECT_COLUMNS)
@@ -74,9 +79,11 @@ class Tables:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
-    def _create(self, table: str, columns: str, partition: str | None = None) -> None:
+    def _create(self, table: str, columns: str, partition: str | None = None,
+                bucketing: str | None = None) -> None:
         part = f" PARTITIONED BY ({partition})" if partition else ""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet{part}")
+        bucket = f" {bucketing}" if bucketing else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet{part}{bucket}")
 
     def position(self, table: str) -> str:
         """Streaming checkpoint of a table that a stream writes, inside the table's folder."""
