@@ -199,3 +199,24 @@ def test_reset_twice_removes_nothing_more(spark, sf001):
     assert tables.table("orders").count() == kept
     jobs.reset_run_date(tables, dt.date(1999, 1, 1))
     assert tables.table("orders").count() == kept
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_daily_orders_with_history_matches_brute_force(spark, request, which):
+    folder = request.getfixturevalue(which)
+    con = duck(folder)
+    orders_by_day = {}
+    for name, body in con.execute("SELECT file_name, body FROM source_files").fetchall():
+        judged = brute.backfill_file(name, body)
+        if judged and judged[0] == "masterdata" and judged[1] == "loaded":
+            for row in judged[2]:
+                if row[0] is not None:
+                    orders_by_day.setdefault(row[0], set())
+                    if row[1] is not None:
+                        orders_by_day[row[0]].add(row[1])
+    for day, order_id in con.execute(f"SELECT sysrundate, order_id FROM ({facts.FACTS_SQL})").fetchall():
+        orders_by_day.setdefault(day, set())
+        if order_id is not None:
+            orders_by_day[day].add(order_id)
+    got = [(r.sysrundate, r.Total_Orders) for r in runs.daily_orders_with_history(spark, folder).collect()]
+    assert got == sorted((d, len(o)) for d, o in orders_by_day.items())
