@@ -72,43 +72,51 @@ def conform_json(df: DataFrame, text: str, schema: T.StructType, rules: Rules) -
     """Add ``accepted``, ``reject_reason`` and one typed column per schema field.
 
     ``text`` names the column holding the record's JSON. Data columns are NULL
-    for rejected records.
+    for rejected records. The JSON is parsed once: keys, the record map, the
+    raw values and the converted values are staged as columns, so no branch
+    of the reject-reason chain parses the text again.
     """
     value = F.col(text)
-    keys = F.json_object_keys(value)
-    lower_keys = F.transform(keys, lambda k: F.lower(k))
-    duplicate = F.size(F.array_distinct(lower_keys)) != F.size(keys)
     names = [f.name.lower() for f in schema.fields]
-    unknown = F.array_except(lower_keys, F.array(*[F.lit(n) for n in names]))
+    out = df.withColumn("_keys", F.json_object_keys(value))
+    lower_keys = F.transform(F.col("_keys"), lambda k: F.lower(k))
+    out = out.withColumns({
+        "_duplicate": F.size(F.array_distinct(lower_keys)) != F.size("_keys"),
+        "_unknown": F.array_except(lower_keys, F.array(*[F.lit(n) for n in names])),
+    })
     # Parse only objects without case-insensitive duplicate keys, so the map never
     # holds two entries for one column.
-    record = F.when(keys.isNotNull() & ~duplicate,
-                    F.transform_keys(F.from_json(value, "map<string,string>"), lambda k, v: F.lower(k)))
-    out = df.withColumn("_rec", record)
+    out = out.withColumn("_rec", F.when(
+        F.col("_keys").isNotNull() & ~F.col("_duplicate"),
+        F.transform_keys(F.from_json(value, "map<string,string>"), lambda k, v: F.lower(k))))
+    raws = {}
+    for i, field in enumerate(schema.fields):
+        raw = F.try_element_at(F.col("_rec"), F.lit(field.name.lower()))
+        raws[f"_raw{i}"] = F.nullif(raw, F.lit("")) if rules.empty_as_null else raw
+    out = out.withColumns(raws)
+    staged = {}
+    for i, field in enumerate(schema.fields):
+        val, ok = convert(F.col(f"_raw{i}"), field)
+        staged[f"_val{i}"], staged[f"_ok{i}"] = val, ok
+    out = out.withColumns(staged)
 
     checks = [
-        (value.isNull(), "null value"),
-        (keys.isNull() & F.try_parse_json(value).isNull(), "not valid JSON"),
-        (keys.isNull(), "not a JSON object"),
-        (duplicate, "duplicate key"),
+        (value.isNull(), F.lit("null value")),
+        (F.col("_keys").isNull() & F.try_parse_json(value).isNull(), F.lit("not valid JSON")),
+        (F.col("_keys").isNull(), F.lit("not a JSON object")),
+        (F.col("_duplicate"), F.lit("duplicate key")),
     ]
     if rules.reject_unknown_keys:
-        checks.append((F.size(unknown) > 0,
-                       F.concat(F.lit("unknown key: "), F.array_join(unknown, ","))))
-    converted = {}
-    for field in schema.fields:
-        raw = F.try_element_at(F.col("_rec"), F.lit(field.name.lower()))
-        if rules.empty_as_null:
-            raw = F.nullif(raw, F.lit(""))
-        val, ok = convert(raw, field)
-        converted[field.name] = val
-        checks.append((~ok, f"bad value for {field.name}"))
-
+        checks.append((F.size("_unknown") > 0,
+                       F.concat(F.lit("unknown key: "), F.array_join("_unknown", ","))))
+    checks += [(~F.col(f"_ok{i}"), F.lit(f"bad value for {field.name}"))
+               for i, field in enumerate(schema.fields)]
     reason = F.lit(None).cast("string")
     for cond, why in reversed(checks):
-        reason = F.when(cond, why if isinstance(why, Column) else F.lit(why)).otherwise(reason)
+        reason = F.when(cond, why).otherwise(reason)
     out = out.withColumn("reject_reason", reason).withColumn(
         "accepted", F.col("reject_reason").isNull())
-    for name, val in converted.items():
-        out = out.withColumn(name, F.when(F.col("accepted"), val))
-    return out.drop("_rec")
+    out = out.withColumns({field.name: F.when(F.col("accepted"), F.col(f"_val{i}"))
+                           for i, field in enumerate(schema.fields)})
+    helpers = ["_keys", "_duplicate", "_unknown", "_rec", *raws, *staged]
+    return out.drop(*helpers)
