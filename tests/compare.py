@@ -49,4 +49,4 @@ def assert_same_rows(actual, expected, tol=1e-9):
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
     for ra, re_ in zip(a, e):
         assert len(ra) == len(re_) and all(_close(x, y, tol) for x, y in zip(ra, re_)), \
-            f"row mismatch:\n  spark  {ra}\n  oracle {re_}"
+            f"row mismatch:\n  spark  {ra}\n  expected {re_}"
