@@ -53,6 +53,7 @@ class Tables:
     spark: SparkSession
     database: str
     location: str
+    buckets: int = 8
 
     @classmethod
     def create(cls, spark: SparkSession, location: str | None = None,
@@ -61,7 +62,7 @@ class Tables:
         database = database or f"parcelflow_{uuid.uuid4().hex[:12]}"
         location = location or fresh_folder(spark, database)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-        tables = cls(spark, database, location)
+        tables = cls(spark, database, location, buckets)
         for name in HISTORY_TABLES:
             bucketing = f"CLUSTERED BY (order_id, customer_id) INTO {buckets} BUCKETS" \
                 if name in FEEDS else None
@@ -125,10 +126,19 @@ class Tables:
     # ---------------------------------------------------------------- history tables
 
     def append(self, df: DataFrame, table: str) -> int:
-        """Append rows (by column name, no de-duplication); returns the number written."""
+        """Append rows (by column name, no de-duplication); returns the number written.
+
+        Rows for a bucketed table are first grouped by (run date, bucket), so
+        each (date, bucket) is written by one task as one file instead of one
+        file per task.
+        """
         obs = Observation(f"append_{uuid.uuid4().hex[:8]}")
         cols = self.table(table).columns
-        df.select(*cols).observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(self.name(table))
+        rows = df.select(*cols)
+        if table in FEEDS:
+            bucket = F.pmod(F.hash("order_id", "customer_id"), F.lit(self.buckets))
+            rows = rows.repartition(F.col("sysrundate"), bucket)
+        rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(self.name(table))
         return int(obs.get["rows"])
 
     def replace_run_date(self, df: DataFrame, table: str, run_date: dt.date) -> int:
