@@ -166,7 +166,8 @@ def build_daily_facts(tables: Tables, orders: DataFrame, delivery: DataFrame, ru
 def classify_order_cycle(tables: Tables, run_date: dt.date) -> int:
     """Rewrite run date ``run_date`` of masterdata with the cycle rules applied; other dates untouched."""
     day = tables.table("masterdata").where(F.col("sysrundate") == F.lit(run_date))
-    return tables.replace_run_date(facts.classify(day, run_date), "masterdata", run_date)
+    return tables.replace_run_date(facts.classify(day, run_date), "masterdata", run_date,
+                                   reads_target=True)
 
 
 def update_inventory_stock(tables: Tables, orders: DataFrame, run_date: dt.date,
@@ -192,6 +193,8 @@ def daily_run(tables: Tables, documents: DataFrame, topic_root: str, run_date: d
     The feed tables are recreated with the reset, so the ingest reads both
     topics again from their first message: a rerun lands the same rows, and
     running the job twice leaves the same four tables. A failing stage raises.
+    The day's fact rows are joined and classified in one projection and
+    written once (the cycle rules only read columns the join produced).
     """
     counts: dict[str, int] = {}
     reset_run_date(tables, run_date)
@@ -205,8 +208,10 @@ def daily_run(tables: Tables, documents: DataFrame, topic_root: str, run_date: d
         counts[f"{feed}_landed"] = tables.table(f"{feed}_feed").count()
         counts[f"{feed}_rejected"] = tables.table(f"{feed}_rejects").count()
     orders, delivery = tables.table("orders_all"), tables.table("delivery_all")
-    counts["facts_inserted"] = build_daily_facts(tables, orders, delivery, run_date)
+    day = facts.build_facts(orders, delivery, run_date)
+    counts["facts_inserted"] = tables.replace_run_date(day, "masterdata", run_date)
     counts["inventory_updated"] = update_inventory_stock(tables, orders, run_date)
-    counts["facts_classified"] = classify_order_cycle(tables, run_date)
+    counts["facts_classified"] = tables.table("masterdata").where(
+        (F.col("sysrundate") == F.lit(run_date)) & (F.col("ordercycle_indicator") != "")).count()
     log.info("daily_run %s %s", run_date, counts)
     return counts

@@ -141,21 +141,26 @@ class Tables:
         rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(self.name(table))
         return int(obs.get["rows"])
 
-    def replace_run_date(self, df: DataFrame, table: str, run_date: dt.date) -> int:
+    def replace_run_date(self, df: DataFrame, table: str, run_date: dt.date,
+                         reads_target: bool = False) -> int:
         """Make run date ``run_date`` of a history table hold exactly ``df``'s rows of that date.
 
-        The rows are checkpointed first, so a plan that reads the same
-        partition it replaces is cut from it before the overwrite; an empty
-        result empties the partition.
+        An empty result empties the partition. When ``df`` reads the partition
+        it replaces, pass ``reads_target``: the rows are then checkpointed to
+        the shared folder first, cutting the plan from the files the
+        overwrite removes.
         """
         cols = [c for c in self.table(table).columns if c != "sysrundate"]
-        rows = df.where(F.col("sysrundate") == F.lit(run_date)).select(*cols).checkpoint(eager=True)
+        rows = df.where(F.col("sysrundate") == F.lit(run_date)).select(*cols)
+        if reads_target:
+            rows = rows.checkpoint(eager=True)
+        obs = Observation(f"replace_{uuid.uuid4().hex[:8]}")
         view = f"rows_{uuid.uuid4().hex[:12]}"
-        rows.createOrReplaceTempView(view)
+        rows.observe(obs, F.count(F.lit(1)).alias("rows")).createOrReplaceTempView(view)
         self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(table)} "
                        f"PARTITION (sysrundate = {sql_date(run_date)}) SELECT * FROM {view}")
         self.spark.catalog.dropTempView(view)
-        return rows.count()
+        return int(obs.get["rows"])
 
     def drop_run_date(self, table: str, run_date: dt.date) -> None:
         """Delete one run date; deleting an absent date is no error."""
