@@ -163,6 +163,11 @@ def build_daily_facts(tables: Tables, orders: DataFrame, delivery: DataFrame, ru
     return tables.replace_run_date(rows, "masterdata", run_date)
 
 
+def build_all_facts(tables: Tables, orders: DataFrame, delivery: DataFrame) -> int:
+    """Write the classified fact rows of every run date into masterdata, one partition per date."""
+    return tables.replace_run_dates(facts.build_facts(orders, delivery), "masterdata")
+
+
 def classify_order_cycle(tables: Tables, run_date: dt.date) -> int:
     """Rewrite run date ``run_date`` of masterdata with the cycle rules applied; other dates untouched."""
     day = tables.table("masterdata").where(F.col("sysrundate") == F.lit(run_date))

@@ -33,6 +33,13 @@ def fact_rows(tables: Tables, run_date: dt.date) -> DataFrame:
             .select(*[f.name for f in schemas.MASTERDATA.fields]))
 
 
+def build_facts_all_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and classify facts for every run date and write them to masterdata."""
+    tables = Tables.create(spark)
+    jobs.build_all_facts(tables, landed.order_log(spark, folder), landed.delivery_log(spark, folder))
+    return tables.table("masterdata").select(*[f.name for f in schemas.MASTERDATA.fields])
+
+
 def build_daily_facts(spark: SparkSession, folder: str, run_date: dt.date = HISTORY_RUN_DATE) -> DataFrame:
     tables = Tables.create(spark)
     jobs.build_daily_facts(tables, landed.order_log(spark, folder), landed.delivery_log(spark, folder),

@@ -162,6 +162,15 @@ class Tables:
         self.spark.catalog.dropTempView(view)
         return int(obs.get["rows"])
 
+    def replace_run_dates(self, df: DataFrame, table: str) -> int:
+        """Replace every run date present in ``df`` (dynamic partition overwrite); others stay."""
+        obs = Observation(f"replace_all_{uuid.uuid4().hex[:8]}")
+        cols = self.table(table).columns
+        rows = df.select(*cols).observe(obs, F.count(F.lit(1)).alias("rows"))
+        (rows.write.option("partitionOverwriteMode", "dynamic")
+         .insertInto(self.name(table), overwrite=True))
+        return int(obs.get["rows"])
+
     def drop_run_date(self, table: str, run_date: dt.date) -> None:
         """Delete one run date; deleting an absent date is no error."""
         self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS "

@@ -220,3 +220,15 @@ def test_daily_orders_with_history_matches_brute_force(spark, request, which):
             orders_by_day[day].add(order_id)
     got = [(r.sysrundate, r.Total_Orders) for r in runs.daily_orders_with_history(spark, folder).collect()]
     assert got == sorted((d, len(o)) for d, o in orders_by_day.items())
+
+
+def test_all_dates_written_and_replaced_per_date(spark, sf001):
+    got = rows_of(runs.build_facts_all_dates(spark, sf001))
+    assert_same_rows(got, duck(sf001).execute(facts.FACTS_SQL).fetchall())
+    tables = Tables.create(spark)
+    orders, delivery = landed.order_log(spark, sf001), landed.delivery_log(spark, sf001)
+    jobs.build_all_facts(tables, orders, delivery)
+    total = tables.table("masterdata").count()
+    # Rewriting only one date replaces that date and leaves the others.
+    jobs.build_all_facts(tables, orders.where(F.col("sysrundate") == D), delivery)
+    assert tables.table("masterdata").count() == total
