@@ -232,3 +232,43 @@ def test_all_dates_written_and_replaced_per_date(spark, sf001):
     # Rewriting only one date replaces that date and leaves the others.
     jobs.build_all_facts(tables, orders.where(F.col("sysrundate") == D), delivery)
     assert tables.table("masterdata").count() == total
+
+
+def test_landing_folder_files_backfill(spark, tmp_path):
+    from parcelflow.sources.files import read_landing_folder
+    # Made-up landing folder: one good orders file, one truncated, one wrapped stock dump.
+    good = tmp_path / "history" / "orders" / "2026-02-01"
+    good.mkdir(parents=True)
+    (good / "a.json").write_text('[{"sysrundate": "2026-02-01", "order_id": 1, "quantity": "2",'
+                                 ' "customer_id": "", "order_ts": "2026-02-01 10:00:00"}]')
+    (good / "b.json").write_text('[{"sysrundate": "2026-02-01", "order_id": 2')
+    stock = tmp_path / "history" / "inventory"
+    stock.mkdir(parents=True)
+    (stock / "inventory_fulltable.json").write_text(
+        '{"inventory": [{"product_id": "P1", "warehouse_id": "WH1", "stock_level": 5}]}')
+    files = read_landing_folder(spark, str(tmp_path))
+    assert sorted(r.file_name for r in files.collect()) == [
+        "history/inventory/inventory_fulltable.json", "history/orders/2026-02-01/a.json",
+        "history/orders/2026-02-01/b.json"]
+    tables = Tables.create(spark)
+    report = {r.file_name: (r.outcome, r.rows_loaded) for r in jobs.backfill_tables(tables, files).collect()}
+    assert report == {"history/orders/2026-02-01/a.json": ("loaded", 1),
+                      "history/orders/2026-02-01/b.json": ("invalid", 0),
+                      "history/inventory/inventory_fulltable.json": ("loaded", 1)}
+    row = tables.table("orders").collect()[0]
+    assert (row.order_id, row.quantity, row.customer_id) == (1, 2, None)
+    assert tables.table("inventory").collect()[0].stock_level == 5
+
+
+def test_catalogue_csv_file_reader(spark, tmp_path):
+    from parcelflow.sources.files import catalogue_csv_reader
+    # Made-up export: quoted comma, doubled quote, en dash and accent, empty cells.
+    path = tmp_path / "catalogue_export.csv"
+    path.write_text('product_id,warehouse_id,product_name,product_category,stock_level\n'
+                    'P1,WH1,"Soap, 3 pack",Care,10\n'
+                    'P2,WH2,"The ""Best"" Tea – Café",Drinks,\n'
+                    'P3,,Plain,,7\n', encoding="utf-8")
+    rows = sorted(tuple(r) for r in catalogue_csv_reader(spark, str(path)).collect())
+    assert rows == [("P1", "WH1", "Soap, 3 pack", "Care", 10),
+                    ("P2", "WH2", 'The "Best" Tea – Café', "Drinks", None),
+                    ("P3", None, "Plain", None, 7)]
