@@ -246,3 +246,9 @@ def stream_stock_alerts(spark: SparkSession, folder: str, run_date: dt.date = FE
     from parcelflow.streaming import aggregates
     tables, stream = _topic_streams(spark, folder)
     return aggregates.stock_alerts(tables, stream("orders"), landed.stock_snapshot(spark, folder), run_date)
+
+
+def stream_courier_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    from parcelflow.streaming import aggregates
+    tables, stream = _topic_streams(spark, folder)
+    return aggregates.courier_sessions(tables, stream("delivery"))

@@ -55,6 +55,12 @@ class Changelog:
     def rows(self) -> DataFrame:
         return self.tables.table(self.name).drop("load_id")
 
+    def last_complete(self) -> DataFrame:
+        """For a ``complete``-mode query: the full result written by the newest micro-batch."""
+        table = self.tables.table(self.name)
+        newest = table.agg(F.max("load_id")).scalar()
+        return table.where(F.col("load_id") == newest).drop("load_id")
+
     def latest(self, keys: list[str]) -> DataFrame:
         """Newest row per key (NULL keys form their own group)."""
         table = self.tables.table(self.name)
@@ -176,3 +182,24 @@ def stock_alerts(tables: Tables, orders_stream: DataFrame, stock: DataFrame, run
                                             "remaining")
 
 
+
+
+def courier_sessions(tables: Tables, delivery_stream: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Activity sessions per courier kept up to date from the delivery topic.
+
+    Session windows close after more than ``gap_minutes`` without a fix (a
+    fix exactly ``gap_minutes`` after the previous one stays in the session,
+    hence the extra microsecond). Late fixes merge sessions in the state
+    store, so the query runs in ``complete`` mode and the current result is
+    the newest batch's output.
+    """
+    fixes = accepted(delivery_stream, "delivery").where(
+        F.col("courier_id").isNotNull() & F.col("gps_ts").isNotNull())
+    window = F.session_window("gps_ts", f"{gap_minutes * 60} seconds 1 microsecond")
+    sink = Changelog(tables, f"courier_sessions_{uuid.uuid4().hex[:8]}")
+    sink.run(fixes.groupBy("courier_id", window.alias("w")).agg(
+        F.min("gps_ts").alias("session_start"), F.max("gps_ts").alias("session_end"),
+        F.count(F.lit(1)).alias("fixes"),
+        F.size(F.collect_set("order_id")).cast("long").alias("orders"))
+        .drop("w"), output_mode="complete")
+    return sink.last_complete()

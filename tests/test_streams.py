@@ -176,3 +176,10 @@ def test_stream_stock_alerts_equals_batch(spark, sf001):
                     (F.col("stock_level") - F.col("demand")).alias("remaining"))
             .where("demand > 0 AND remaining < 30"))
     assert_same_rows(rows_of(runs.stream_stock_alerts(spark, sf001)), rows_of(want))
+
+
+def test_stream_courier_sessions_equals_batch(spark, sf001):
+    from parcelflow.operators.reports import courier_gps_sessions
+    d = accepted_batch(spark, sf001, "delivery")
+    want = rows_of(courier_gps_sessions(d))
+    assert_same_rows(rows_of(runs.stream_courier_sessions(spark, sf001)), want)
