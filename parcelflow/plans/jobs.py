@@ -43,15 +43,13 @@ def seed_inventory(tables: Tables, documents: DataFrame) -> dict[str, int]:
     return counts
 
 
-def replace_documents(documents: DataFrame, collection: str) -> int:
-    """Empty a document collection (a JSON Lines folder), then write one document per row."""
-    obs = Observation("documents_written")
-    documents.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").json(collection)
-    return int(obs.get["n"])
+def replace_documents(tables: Tables, documents: DataFrame) -> int:
+    """Empty the product document collection, then write one document per row; returns the count.
 
-
-def read_documents(spark, collection: str) -> DataFrame:
-    return spark.read.schema(landing.CATALOGUE_CSV_SCHEMA).json(collection)
+    The collection is the ``catalogue_documents`` table here, or a document
+    store through :func:`parcelflow.sources.connectors.replace_collection`.
+    """
+    return tables.overwrite(documents, "catalogue_documents")
 
 
 # ---------------------------------------------------------------- backfill

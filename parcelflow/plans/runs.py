@@ -80,10 +80,9 @@ def seed_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_catalogue_csv(spark: SparkSession, folder: str) -> DataFrame:
-    collection = fresh_folder(spark, "catalogue-documents")
-    rows = landing.parse_catalogue_csv(landed.source_files(spark, folder))
-    jobs.replace_documents(rows, collection)
-    return jobs.read_documents(spark, collection)
+    tables = Tables.create(spark)
+    jobs.replace_documents(tables, landing.parse_catalogue_csv(landed.source_files(spark, folder)))
+    return tables.table("catalogue_documents")
 
 
 def backfill_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@
 - ``orders_all`` / ``delivery_all`` are views: history rows plus feed rows,
   in the nine table columns. Readers use these.
 - ``*_rejects`` keep quarantined records with their reason.
+- ``catalogue_documents`` is the offline product document collection.
 """
 
 from __future__ import annotations
@@ -70,6 +71,7 @@ class Tables:
         tables._create("inventory", ddl(schemas.INVENTORY))
         tables._create("inventory_rejects", ddl(schemas.CATALOGUE) + ", doc_id STRING, reject_reason STRING")
         tables._create("file_rejects", FILE_REJECT_COLUMNS)
+        tables._create("catalogue_documents", ddl(schemas.CATALOGUE).replace("`stock_level` INT", "`stock_level` BIGINT"))
         for feed in FEEDS:
             tables.create_feed(feed)
         return tables
@@ -180,6 +182,14 @@ class Tables:
         """Remove every row, keeping the schema."""
         self.spark.sql(f"TRUNCATE TABLE {self.name(table)}")
 
+    def overwrite(self, df: DataFrame, table: str) -> int:
+        """Replace every row of a table whose new rows do not read it; returns rows written."""
+        obs = Observation(f"overwrite_{uuid.uuid4().hex[:8]}")
+        cols = self.table(table).columns
+        df.select(*cols).observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(
+            self.name(table), overwrite=True)
+        return int(obs.get["rows"])
+
     def replace_table(self, df: DataFrame, table: str) -> int:
         """Replace a whole unpartitioned table, staging the new rows before the old ones go."""
         staged = self.name(f"{table}_staged_{uuid.uuid4().hex[:8]}")

@@ -2,8 +2,9 @@
 
 These need the JDBC driver or the MongoDB Spark connector on the cluster's
 classpath; they are plain ``spark.read`` / ``df.write`` calls with the
-options that keep them parallel at scale. The offline stand-in for a
-collection is a JSON Lines folder (see :mod:`parcelflow.plans.jobs`).
+options that keep them parallel at scale. The offline stand-in for the
+product collection is the ``catalogue_documents`` table (see
+:mod:`parcelflow.plans.tables`).
 """
 
 from __future__ import annotations
