@@ -118,7 +118,9 @@ def test_acceptance_summary(spark, sf001):
     assert_same_rows(got, want)
 
 
-def test_stream_daily_orders_equals_batch(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stream_daily_orders_equals_batch(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     o = accepted_batch(spark, sf001, "orders")
     want = (o.where(F.col("sysrundate").isNotNull()).groupBy("sysrundate")
             .agg(F.count_distinct("order_id"), F.count(F.lit(1)), F.sum("quantity")))
@@ -148,7 +150,9 @@ def test_stream_courier_last_location_equals_batch(spark, sf001):
     assert_same_rows(rows_of(runs.stream_courier_last_location(spark, sf001)), want)
 
 
-def test_stream_dedup_matches_sql(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stream_dedup_matches_sql(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     sql = """
     SELECT topic, partition, "offset", value, copies FROM (
       SELECT *, row_number() OVER (PARTITION BY topic, value ORDER BY msg_ts, partition, "offset") rn,
@@ -157,7 +161,9 @@ def test_stream_dedup_matches_sql(spark, sf001):
     assert_same_rows(rows_of(runs.stream_dedup_messages(spark, sf001)), duck(sf001).execute(sql).fetchall())
 
 
-def test_stream_join_equals_batch(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stream_join_equals_batch(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     o = accepted_batch(spark, sf001, "orders").drop("topic", "partition", "offset")
     d = accepted_batch(spark, sf001, "delivery").drop("topic", "partition", "offset")
     want = rows_of(facts.join_orders_deliveries(o, d))
