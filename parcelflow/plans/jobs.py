@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -189,10 +190,13 @@ def reset_run_date(tables: Tables, run_date: dt.date) -> None:
 
 # ---------------------------------------------------------------- daily run
 
-def daily_run(tables: Tables, documents: DataFrame, topic_root: str, run_date: dt.date,
-              files_per_batch: int | None = None) -> dict[str, int]:
+def daily_run(tables: Tables, documents: DataFrame, read_topic: Callable[[str], DataFrame],
+              run_date: dt.date) -> dict[str, int]:
     """One day end to end: reset, seed, ingest both topics, facts, stock, classification.
 
+    ``read_topic`` gives the stream of a topic by name, e.g.
+    ``lambda t: topics.read_kafka_stream(spark, servers, t)`` or a topic folder reader.
+
     The feed tables are recreated with the reset, so the ingest reads both
     topics again from their first message: a rerun lands the same rows, and
     running the job twice leaves the same four tables. A failing stage raises.
@@ -204,10 +208,8 @@ def daily_run(tables: Tables, documents: DataFrame, topic_root: str, run_date: d
     for feed in ("orders", "delivery"):
         tables.drop_feed(feed)
     counts.update({f"seed_{k}": v for k, v in seed_inventory(tables, documents).items()})
-    spark = tables.spark
     for feed in ("orders", "delivery"):
-        stream = topics.read_folder_stream(spark, topic_root, schemas.TOPICS[feed], files_per_batch)
-        ingest(tables, feed, stream)
+        ingest(tables, feed, read_topic(schemas.TOPICS[feed]))
         counts[f"{feed}_landed"] = tables.table(f"{feed}_feed").count()
         counts[f"{feed}_rejected"] = tables.table(f"{feed}_rejects").count()
     orders, delivery = tables.table("orders_all"), tables.table("delivery_all")

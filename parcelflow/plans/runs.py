@@ -134,7 +134,8 @@ def _feed_topics(spark: SparkSession, folder: str, per_file: int | None = None)
 def daily_run(spark: SparkSession, folder: str, run_date: dt.date = FEED_RUN_DATE) -> DataFrame:
     tables = Tables.create(spark)
     root = _feed_topics(spark, folder)
-    jobs.daily_run(tables, landed.catalogue(spark, folder), root, run_date)
+    jobs.daily_run(tables, landed.catalogue(spark, folder),
+                   lambda topic: topics.read_folder_stream(spark, root, topic), run_date)
     return fact_rows(tables, run_date)
 
 

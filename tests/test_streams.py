@@ -21,6 +21,10 @@ from tests.conftest import duck
 FEED_DAY = dt.date(2026, 3, 31)
 
 
+def folder_reader(spark, root):
+    return lambda topic: topics.read_folder_stream(spark, root, topic)
+
+
 def accepted_batch(spark, folder, feed):
     """The accepted rows of one topic, conformed in a single batch."""
     msgs = landed.feed_messages(spark, folder).where(F.col("topic") == schemas.TOPICS[feed])
@@ -83,7 +87,7 @@ def test_daily_run_matches_batch_and_reruns(spark, sf001):
     root = fresh_folder(spark, "topics")
     topics.write_to_folder(landed.feed_messages(spark, sf001), root)
     catalogue = landed.catalogue(spark, sf001)
-    counts = jobs.daily_run(tables, catalogue, root, FEED_DAY)
+    counts = jobs.daily_run(tables, catalogue, folder_reader(spark, root), FEED_DAY)
     cols = [f.name for f in schemas.MASTERDATA.fields]
     first = {t: sorted(map(tuple, tables.table(t).collect()), key=str)
              for t in ("orders_all", "delivery_all", "masterdata", "inventory")}
@@ -93,7 +97,7 @@ def test_daily_run_matches_batch_and_reruns(spark, sf001):
     assert_same_rows(rows_of(runs.fact_rows(tables, FEED_DAY)), want)
     assert counts["facts_inserted"] == len(want)
     assert counts["seed_read"] == catalogue.count()
-    jobs.daily_run(tables, catalogue, root, FEED_DAY)
+    jobs.daily_run(tables, catalogue, folder_reader(spark, root), FEED_DAY)
     second = {t: sorted(map(tuple, tables.table(t).collect()), key=str) for t in first}
     assert first == second
     # An empty feed leaves the run date empty and other dates intact.
@@ -101,7 +105,7 @@ def test_daily_run_matches_batch_and_reruns(spark, sf001):
     history = tables.table("orders").where(F.col("sysrundate") != FEED_DAY).count()
     empty_root = fresh_folder(spark, "topics")
     topics.write_to_folder(landed.feed_messages(spark, sf001).limit(0), empty_root)
-    jobs.daily_run(tables, catalogue, empty_root, FEED_DAY)
+    jobs.daily_run(tables, catalogue, folder_reader(spark, empty_root), FEED_DAY)
     for t in ("orders_all", "delivery_all", "masterdata"):
         assert tables.table(t).where(F.col("sysrundate") == FEED_DAY).count() == 0
     assert tables.table("orders").where(F.col("sysrundate") != FEED_DAY).count() == history
