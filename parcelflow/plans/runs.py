@@ -194,10 +194,16 @@ def feed_acceptance_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- running aggregates over the topics
 
-def _topic_streams(spark: SparkSession, folder: str):
-    """Tables, and a factory of topic streams drained in micro-batches of at most 500 messages."""
+def _topic_streams(spark: SparkSession, folder: str, batches: int = 4):
+    """Tables, and a factory of topic streams drained in about ``batches`` micro-batches each.
+
+    Running state is carried across micro-batches whatever their size; a few
+    batches per topic keep that exercised without paying per-batch overhead
+    hundreds of times on a large feed.
+    """
     tables = Tables.create(spark)
-    root = _feed_topics(spark, folder, MESSAGES_PER_BATCH)
+    messages = landed.feed_messages(spark, folder).count()
+    root = _feed_topics(spark, folder, max(MESSAGES_PER_BATCH, -(-messages // (2 * batches))))
 
     def stream(feed: str | None = None) -> DataFrame:
         if feed is None:
