@@ -114,8 +114,11 @@ def conform_json(df: DataFrame, text: str, schema: T.StructType, rules: Rules) -
     reason = F.lit(None).cast("string")
     for cond, why in reversed(checks):
         reason = F.when(cond, why).otherwise(reason)
-    out = out.withColumn("reject_reason", reason).withColumn(
-        "accepted", F.col("reject_reason").isNull())
+    ok = F.lit(True)
+    for cond, _ in checks:
+        ok = ok & ~F.coalesce(cond, F.lit(False))
+    out = out.withColumn("accepted", ok).withColumn(
+        "reject_reason", F.when(~F.col("accepted"), reason))
     out = out.withColumns({field.name: F.when(F.col("accepted"), F.col(f"_val{i}"))
                            for i, field in enumerate(schema.fields)})
     helpers = ["_keys", "_duplicate", "_unknown", "_rec", *raws, *staged]
