@@ -131,14 +131,18 @@ def test_stream_daily_orders_equals_batch(spark, request, which):
     assert_same_rows(rows_of(runs.stream_daily_orders(spark, sf001)), rows_of(want))
 
 
-def test_stream_demand_equals_batch(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stream_demand_equals_batch(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     o = accepted_batch(spark, sf001, "orders")
     want = o.groupBy("sysrundate", "product_id", "inventory_source").agg(
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("long"))
     assert_same_rows(rows_of(runs.stream_demand_per_product(spark, sf001)), rows_of(want))
 
 
-def test_stream_hourly_equals_batch(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stream_hourly_equals_batch(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     o = accepted_batch(spark, sf001, "orders").where(F.col("order_ts").isNotNull())
     h = F.date_trunc("hour", "order_ts").cast("timestamp_ntz")
     want = o.groupBy(h.alias("s")).agg(F.count_distinct("order_id").alias("n"), F.count(F.lit(1)).alias("r")) \
@@ -146,7 +150,9 @@ def test_stream_hourly_equals_batch(spark, sf001):
     assert_same_rows(rows_of(runs.stream_hourly_orders(spark, sf001)), rows_of(want))
 
 
-def test_stream_courier_last_location_equals_batch(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stream_courier_last_location_equals_batch(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     from parcelflow.functions.columns import plain_decimal
     d = accepted_batch(spark, sf001, "delivery")
     last = d.groupBy("courier_id").agg(F.max(F.struct("gps_ts", "order_id", "lat", "lon")).alias("m"))
@@ -174,7 +180,9 @@ def test_stream_join_equals_batch(spark, request, which):
     assert_same_rows(rows_of(runs.stream_order_delivery_join(spark, sf001)), want)
 
 
-def test_stream_stock_alerts_equals_batch(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stream_stock_alerts_equals_batch(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     o = accepted_batch(spark, sf001, "orders").where(
         (F.col("sysrundate") == FEED_DAY) & F.col("product_id").isNotNull() & F.col("inventory_source").isNotNull())
     demand = o.groupBy("product_id", F.col("inventory_source").alias("warehouse_id")).agg(
