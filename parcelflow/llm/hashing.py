@@ -14,8 +14,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 18
+BATCH_ROWS = 1000
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -95,6 +97,12 @@ def words_of(texts: pa.Array, lower: bool = False) -> Words:
     return Words(_span_hashes(values, start, end), np.searchsorted(start, offsets))
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """The same rows, sent to Python BATCH_ROWS at a time: the session's default suits narrow rows, not long texts."""
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return texts
+
+
 def grouped(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Slice batches into groups of about GROUP_BYTES of text; a longer text is a group of its own."""
     for batch in batches:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.llm.hashing import grouped
+from parcelflow.llm.hashing import grouped, in_small_batches
 
 WINDOW = 96
 HIDDEN = 8  # units for each direction
@@ -181,4 +181,4 @@ def identify_languages(docs: DataFrame, network: dict | None) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names), pa.array(scores)], ["doc_id", "lang_pred", "score"])
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double"
-    return docs.select("doc_id", "text").mapInArrow(identify, schema)
+    return in_small_batches(docs.select("doc_id", "text")).mapInArrow(identify, schema)

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from parcelflow.llm.hashing import grouped
+from parcelflow.llm.hashing import grouped, in_small_batches
 
 # Sentences of public licence texts and notices, by identifier. {v} stands for a version.
 SENTENCES = {
@@ -117,4 +117,4 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
             )
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, licenses array<string>, sentences array<struct<start:int,end:int,id:string>>"
-    return docs.select("doc_id", "text").mapInArrow(scan, schema)
+    return in_small_batches(docs.select("doc_id", "text")).mapInArrow(scan, schema)

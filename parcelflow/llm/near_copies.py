@@ -26,13 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.llm.components import connected_components
-from parcelflow.llm.hashing import grouped, mix, words_of
+from parcelflow.llm.hashing import grouped, in_small_batches, mix, words_of
 from parcelflow.session import fresh_folder
 
 SHINGLE = 5  # words
 PERCENT = 75  # least Jaccard similarity
 GROUPS = 64  # coordinates of a point
-TASK_SHINGLES = 1_000_000  # shingles held by a scan task before it sends them
+BLOCKS_PER_PARTITION = 4  # a task holds one block at a time
+TASK_SHINGLES = 400_000  # shingles held by a scan task before it sends them
 LEAF = 64  # points
 PART = 2048  # points of one shingle that a task joins at once; more are split into pairs of parts
 SETTLED = np.iinfo(np.int64).min  # stands for documents that need no answer
@@ -51,7 +52,7 @@ def shared_shingles(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
     32 bits within their block. Repeats inside a scan task are settled there,
     so a frequent shingle adds one entry per task to its block.
     """
-    blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = BLOCKS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names = ["block", "keys", "docs", "totals"]
 
     def deal_out(hashes: np.ndarray, doc: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
@@ -97,7 +98,7 @@ def shared_shingles(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
 
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     counted = (
-        texts.mapInArrow(deal, "block int, keys binary, docs binary, totals binary")
+        in_small_batches(texts).mapInArrow(deal, "block int, keys binary, docs binary, totals binary")
         .groupBy("block").applyInArrow(count, "doc_id long, n_shingles long, n_shared long")
     )
     return counted.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.sum("n_shared").alias("n_shared"))
@@ -122,7 +123,7 @@ def shingle_sets(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
                 names = ["doc_id", "n", "counts", "shingles", "set_hash"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    return docs.mapInArrow(build, "doc_id long, n long, counts binary, shingles binary, set_hash binary")
+    return in_small_batches(docs).mapInArrow(build, "doc_id long, n long, counts binary, shingles binary, set_hash binary")
 
 
 def _lowest_shingles(points: DataFrame, percent: int) -> DataFrame:

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from parcelflow.llm.hashing import grouped
+from parcelflow.llm.hashing import grouped, in_small_batches
 
 MARKER = "▁"  # stands for a space inside pieces
 CHUNK = re.compile(f"[ {MARKER}]+[^ {MARKER}]*")
@@ -79,4 +79,4 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
             )
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded string"
-    return docs.select("doc_id", "text").mapInArrow(encode, schema)
+    return in_small_batches(docs.select("doc_id", "text")).mapInArrow(encode, schema)

@@ -24,11 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.llm.hashing import grouped, words_of
+from parcelflow.llm.hashing import grouped, in_small_batches, mix, words_of
 
 WINDOW = 35
 RUN = 8  # words whose smallest hash in a window picks its block
-TASK_WINDOWS = 1_000_000  # windows held by a scan task before it sends them
+BLOCKS_PER_PARTITION = 4  # a task holds one block at a time
+TASK_WINDOWS = 250_000  # windows held by a scan task before it sends them
 FACTOR = "doc_id bigint, start bigint, windows bigint, from_doc bigint, from_start bigint"
 
 
@@ -51,7 +52,8 @@ def _windows(texts: pa.Array, ids: np.ndarray, size: int) -> np.ndarray:
     # Runs of a text are as many as its windows and size - run more.
     first_run = np.cumsum(np.maximum(words.counts() - run + 1, 0)) - np.maximum(words.counts() - run + 1, 0)
     smallest = _sliding_min(runs, size - run + 1) if len(runs) > size - run else runs[:0]
-    return np.stack([hashes, smallest[first_run[text] + place], ids[text].view(np.uint64), place.astype(np.uint64)])
+    # Smallest hashes crowd near zero; mixed again, they spread over all blocks.
+    return np.stack([hashes, mix(smallest[first_run[text] + place]), ids[text].view(np.uint64), place.astype(np.uint64)])
 
 
 def _copies(hashes: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -114,7 +116,7 @@ def find_factors(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     hashes. Rows without doc_id are left out; rows that repeat a doc_id are
     read as further copies of its text.
     """
-    blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = BLOCKS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names = ["block", "hashes", "runs", "settled"]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +151,7 @@ def find_factors(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         return pa.table([pa.array(r) for r in rows], ["doc_id", "start", "windows", "from_doc", "from_start"])
 
     windows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    return windows.mapInArrow(deal, "block int, hashes binary, runs binary, settled binary").groupBy("block").applyInArrow(factor, FACTOR)
+    return in_small_batches(windows).mapInArrow(deal, "block int, hashes binary, runs binary, settled binary").groupBy("block").applyInArrow(factor, FACTOR)
 
 
 def remove_repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -179,4 +181,4 @@ def remove_repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             columns = [batch.column("doc_id"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "kept_text"])
 
-    return joined.mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept_text string")
+    return in_small_batches(joined).mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept_text string")

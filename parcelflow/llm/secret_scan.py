@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from parcelflow.llm.hashing import grouped
+from parcelflow.llm.hashing import grouped, in_small_batches
 
 # kind: pattern, group that must reach a length, that length. Only A-Z and a-z match in either case.
 PATTERNS = {
@@ -75,4 +75,4 @@ def scan_secrets(docs: DataFrame, ranks_path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, pa.list_(span))], ["doc_id", "spans"])
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, spans array<struct<kind:string,start:int,end:int>>"
-    return docs.select("doc_id", "text").mapInArrow(scan, schema)
+    return in_small_batches(docs.select("doc_id", "text")).mapInArrow(scan, schema)

@@ -21,7 +21,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.llm.hashing import grouped
+from parcelflow.llm.hashing import grouped, in_small_batches
 from parcelflow.session import fresh_folder
 
 SKIPPABLE_MAGIC, SEEK_MAGIC = 0x184D2A5E, 0x8F92EAB1
@@ -162,7 +162,7 @@ def write_archives(spark: SparkSession, pages: DataFrame, date: str = CRAWL_DATE
         if writer:
             writer.close()
 
-    find_revisits(pages).mapInArrow(write, INDEX_SCHEMA).write.parquet(f"{folder}/index")
+    in_small_batches(find_revisits(pages)).mapInArrow(write, INDEX_SCHEMA).write.parquet(f"{folder}/index")
     return spark.read.parquet(f"{folder}/index")
 
 
