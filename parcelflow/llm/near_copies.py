@@ -7,9 +7,10 @@ The join is exact and runs in four steps:
    they are too many links with nothing, and is done.
 2. The others become points: shingles are hashed to groups, and the counts per
    group are the coordinates. Documents with equal sets are one point.
-3. Two similar sets share one of their lowest-hashed shingles, so only points
-   with such a shingle in common meet. They are first compared with the lowest
-   point of each shingle; most near copies link there.
+3. Order all shingles from rare to frequent: two similar sets share one of
+   their first ones, so only points with such a shingle in common meet. They are
+   first compared with the lowest point of each shingle; most near copies link
+   there.
 4. Points that met but are still in different groups are joined through R-tree
    leaves: the sum of the smaller counts bounds the overlap of two points, and
    the sum over the leaves' largest counts bounds that of all their points.
@@ -31,9 +32,10 @@ from parcelflow.session import fresh_folder
 
 SHINGLE = 5  # words
 PERCENT = 75  # least Jaccard similarity
-GROUPS = 64  # coordinates of a point
+GROUPS = 256  # coordinates of a point
 BLOCKS_PER_PARTITION = 4  # a task holds one block at a time
 TASK_SHINGLES = 400_000  # shingles held by a scan task before it sends them
+CELLS = 1 << 17  # counters that tell rare shingles from frequent ones
 LEAF = 64  # points
 PART = 2048  # points of one shingle that a task joins at once; more are split into pairs of parts
 SETTLED = np.iinfo(np.int64).min  # stands for documents that need no answer
@@ -126,14 +128,40 @@ def shingle_sets(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
     return in_small_batches(docs).mapInArrow(build, "doc_id long, n long, counts binary, shingles binary, set_hash binary")
 
 
-def _lowest_shingles(points: DataFrame, percent: int) -> DataFrame:
-    """Rows (shingle, id, n): two sets that reach the similarity share one of these."""
+def _frequencies(points: DataFrame) -> np.ndarray:
+    """Shingles of all points per hash cell. Only CELLS numbers reach the driver, whatever the corpus."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            shingles = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint64)
+            total += np.bincount((shingles % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["cell", "uses"])
+
+    uses = points.select("shingles").mapInArrow(count, "cell long, uses long").groupBy("cell").agg(F.sum("uses").alias("uses")).toPandas()
+    frequencies = np.zeros(CELLS, np.int64)
+    frequencies[uses["cell"].to_numpy(np.int64)] = uses["uses"]
+    return frequencies
+
+
+def _first_shingles(points: DataFrame, percent: int) -> DataFrame:
+    """Rows (shingle, id, n): two sets that reach the similarity share one of these.
+
+    The order is by the frequency of the shingle's cell, then by hash. Any fixed
+    order gives the same links; this one makes few unlike documents meet.
+    """
+    frequencies = _frequencies(points)
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, sizes = batch.column("id").to_numpy(), batch.column("n").to_numpy()
             lengths = sizes - -(-percent * sizes // 100) + 1
-            taken = [np.frombuffer(s, np.int64, n) for s, n in zip(batch.column("shingles").to_pylist(), lengths)]
+            taken = []
+            for shingles, length in zip(batch.column("shingles").to_pylist(), lengths):
+                shingles = np.frombuffer(shingles, np.uint64)  # sorted, so a stable sort breaks ties by hash
+                order = np.argsort(frequencies[(shingles % np.uint64(CELLS)).astype(np.int64)], kind="stable")
+                taken.append(shingles[order[:length]].view(np.int64))
             if taken:
                 rows = [np.concatenate(taken), np.repeat(ids, lengths), np.repeat(sizes, lengths)]
                 yield pa.RecordBatch.from_arrays([pa.array(r) for r in rows], ["shingle", "id", "n"])
@@ -220,9 +248,9 @@ def near_copies(spark: SparkSession, docs: DataFrame, percent: int = PERCENT, si
     members = sets.select("doc_id", "set_hash").join(equal, "set_hash").select("doc_id", "id").distinct()
     points = stored(sets.withColumnRenamed("doc_id", "id").join(equal, ["set_hash", "id"], "left_semi").drop("set_hash"), "points")
 
-    lowest = _lowest_shingles(points, percent)
-    meeting = lowest.groupBy("shingle").agg(F.min(F.struct("id", "n")).alias("first"), F.count(F.lit(1)).alias("met")).where("met > 1")
-    met = stored(lowest.join(meeting, "shingle"), "met")
+    first = _first_shingles(points, percent)
+    meeting = first.groupBy("shingle").agg(F.min(F.struct("id", "n")).alias("first"), F.count(F.lit(1)).alias("met")).where("met > 1")
+    met = stored(first.join(meeting, "shingle"), "met")
     alike = F.expr(f"100 * least(n, first.n) >= {percent} * greatest(n, first.n) and id <> first.id")
     links = verify(met.where(alike).select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct(), points, percent)
     groups = stored(connected_components(links), "groups")
