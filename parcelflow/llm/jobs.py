@@ -11,7 +11,7 @@ from parcelflow.llm import (
     exact_copies, language, licenses, mixing, near_copies, pieces, quality, repeated_passages, secret_scan, web_archives,
 )
 
-HELD_OUT = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+HELD_OUT = "crc32(cast(doc_id as string)) % 4 = 2"
 
 
 def tokenizer_file(name: str) -> str:
@@ -26,8 +26,8 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 def language_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, learned from three quarters of the labelled ones."""
     docs = _documents(spark, folder)
-    network = language.fit(docs.where(~HELD_OUT).select("doc_id", "text", "lang"))
-    return language.identify_languages(docs, network).select("doc_id", HELD_OUT.alias("held_out"), "lang_pred", "score")
+    network = language.fit(docs.where(f"not {HELD_OUT}").select("doc_id", "text", "lang"))
+    return language.identify_languages(docs, network).select("doc_id", F.expr(HELD_OUT).alias("held_out"), "lang_pred", "score")
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
