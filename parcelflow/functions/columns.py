@@ -10,7 +10,7 @@ from parcelflow import schemas
 
 # A plain decimal number: optional sign, digits with an optional fraction, no
 # exponent, no spaces, no decimal comma.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def col_(c: str | Column) -> Column:
@@ -38,20 +38,21 @@ def cart_value(quantity: str | Column = "quantity", price: str | Column = "price
     return col_(quantity).cast("long") * col_(price).cast("long")
 
 
-def rounded_avg(values: Column, scale: int) -> Column:
-    """Mean of integer values, rounded half away from zero to ``scale`` decimals, as double.
+def rounded_ratio(numerator: Column, denominator: Column, scale: int) -> Column:
+    """numerator / denominator of integers, rounded half away from zero to ``scale`` decimals, as double.
 
-    Computed in decimal arithmetic, so no binary rounding error shifts a half.
+    The division is done on integers and rounds once, so no intermediate digit
+    decides a half. NULL when the denominator is 0. The denominator is not negative.
     """
-    total = F.sum(values.cast("decimal(38,0)"))
-    count = F.count(values)
-    return F.round(total / count.cast("decimal(20,0)"), scale).cast("double")
+    top = numerator.cast("decimal(38,0)")
+    bottom = F.nullif(denominator.cast("decimal(20,0)"), F.lit(0).cast("decimal(20,0)"))
+    units = F.call_function("div", F.abs(top) * (2 * 10 ** scale) + bottom, bottom * 2)
+    return F.signum(top) * units / float(10 ** scale)
 
 
-def rounded_ratio(numerator: Column, denominator: Column, scale: int) -> Column:
-    """numerator / denominator rounded half away from zero, as double; NULL when the denominator is 0."""
-    den = F.when(denominator != 0, denominator.cast("decimal(38,0)"))
-    return F.round(numerator.cast("decimal(38,0)") / den, scale).cast("double")
+def rounded_avg(values: Column, scale: int) -> Column:
+    """Mean of integer values, rounded half away from zero to ``scale`` decimals, as double."""
+    return rounded_ratio(F.sum(values.cast("decimal(38,0)")), F.count(values), scale)
 
 
 def delivery_type(label: str | Column = "ordercycle_indicator") -> Column:

@@ -25,9 +25,9 @@ from pyspark.sql import types as T
 
 from parcelflow import schemas
 
-NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 INT_RANGE = {
     "int": (-(2 ** 31), 2 ** 31 - 1),
@@ -54,8 +54,7 @@ def convert(raw: Column, field: T.StructField) -> tuple[Column, Column]:
         return raw, raw.isNull() | (F.length(raw) <= limit)
     if kind in INT_RANGE:
         lo, hi = INT_RANGE[kind]
-        number = F.when(raw.rlike(NUMERIC_TEXT), raw.try_cast("decimal(38,6)"))
-        whole = F.round(number, 0)
+        whole = F.when(raw.rlike(NUMERIC_TEXT), raw.try_cast("decimal(38,0)"))  # rounds half away from zero
         fits = whole.between(F.lit(lo).cast("decimal(38,0)"), F.lit(hi).cast("decimal(38,0)"))
         value = F.when(fits, whole).cast(kind)
         return value, raw.isNull() | F.coalesce(fits, F.lit(False))
@@ -68,6 +67,12 @@ def convert(raw: Column, field: T.StructField) -> tuple[Column, Column]:
     raise ValueError(f"no conversion for {field.name}: {kind}")
 
 
+def is_strict_json(text: Column) -> Column:
+    """True for exactly one JSON value and nothing after it, by the JSON standard's quoting."""
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).try_cast("array<variant>")
+    return F.coalesce(F.size(alone) == 1, F.lit(False))
+
+
 def conform_json(df: DataFrame, text: str, schema: T.StructType, rules: Rules) -> DataFrame:
     """Add ``accepted``, ``reject_reason`` and one typed column per schema field.
 
@@ -78,7 +83,7 @@ def conform_json(df: DataFrame, text: str, schema: T.StructType, rules: Rules) -
     """
     value = F.col(text)
     names = [f.name.lower() for f in schema.fields]
-    out = df.withColumn("_keys", F.json_object_keys(value))
+    out = df.withColumns({"_keys": F.json_object_keys(value), "_strict": is_strict_json(value)})
     lower_keys = F.transform(F.col("_keys"), lambda k: F.lower(k))
     out = out.withColumns({
         "_duplicate": F.size(F.array_distinct(lower_keys)) != F.size("_keys"),
@@ -102,9 +107,9 @@ def conform_json(df: DataFrame, text: str, schema: T.StructType, rules: Rules) -
 
     checks = [
         (value.isNull(), F.lit("null value")),
-        (F.col("_keys").isNull() & F.try_parse_json(value).isNull(), F.lit("not valid JSON")),
-        (F.col("_keys").isNull(), F.lit("not a JSON object")),
         (F.col("_duplicate"), F.lit("duplicate key")),
+        (~F.col("_strict"), F.lit("not valid JSON")),
+        (F.col("_keys").isNull(), F.lit("not a JSON object")),
     ]
     if rules.reject_unknown_keys:
         checks.append((F.size("_unknown") > 0,
@@ -121,5 +126,5 @@ def conform_json(df: DataFrame, text: str, schema: T.StructType, rules: Rules) -
         "reject_reason", F.when(~F.col("accepted"), reason))
     out = out.withColumns({field.name: F.when(F.col("accepted"), F.col(f"_val{i}"))
                            for i, field in enumerate(schema.fields)})
-    helpers = ["_keys", "_duplicate", "_unknown", "_rec", *raws, *staged]
+    helpers = ["_keys", "_strict", "_duplicate", "_unknown", "_rec", *raws, *staged]
     return out.drop(*helpers)

@@ -46,7 +46,9 @@ def order_time_features(df: DataFrame) -> DataFrame:
 NUMERIC = ["f_hour", "f_minute_of_day", "f_weekday", "f_quantity", "f_price"]
 
 
-def _pipeline(warehouse: str, numeric: list[str], model) -> Pipeline:
+def _pipeline(train: DataFrame, warehouse: str, numeric: list[str], model) -> Pipeline:
+    """Trees need one bin for each warehouse spelling, one for NULL and one for spellings not seen before."""
+    model.setMaxBins(max(32, train.select(warehouse).distinct().count() + 2))
     indexer = StringIndexer(inputCol=warehouse, outputCol="f_warehouse", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=numeric + ["f_warehouse"], outputCol="features")
     return Pipeline(stages=[indexer, assembler, model])
@@ -73,7 +75,7 @@ def delivery_time_model(facts: DataFrame, train_end: dt.date = TRAIN_END,
     examples = delivery_minutes_examples(facts)
     train = examples.where(F.col("sysrundate") <= F.lit(train_end))
     test = examples.where(F.col("sysrundate").between(F.lit(test_start), F.lit(test_end))).drop("minutes")
-    model = _pipeline("warehouse_id", ["f_hour", "f_minute_of_day"],
+    model = _pipeline(train, "warehouse_id", ["f_hour", "f_minute_of_day"],
                       GBTRegressor(labelCol="minutes", lossType="absolute", maxIter=60, maxDepth=4,
                                    stepSize=0.3, seed=7)).fit(train)
     return model.transform(test).select("sysrundate", "order_id", "product_id", "warehouse_id",
@@ -93,7 +95,7 @@ def cancellation_model(orders: DataFrame, train_end: dt.date = TRAIN_END,
     examples = cancellation_examples(orders)
     train = examples.where(F.col("sysrundate") <= F.lit(train_end))
     test = examples.where(F.col("sysrundate").between(F.lit(test_start), F.lit(test_end))).drop("label")
-    model = _pipeline("inventory_source", NUMERIC,
+    model = _pipeline(train, "inventory_source", NUMERIC,
                       GBTClassifier(labelCol="label", maxIter=30, maxDepth=4, seed=7)).fit(train)
     return model.transform(test).select(
         "sysrundate", "order_id", "product_id",

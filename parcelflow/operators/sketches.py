@@ -1,6 +1,6 @@
 """Cheaper approximate forms of the distinct-count and percentile reports.
 
-``approx_count_distinct`` is HyperLogLog++ and ``percentile_approx`` a
+``approx_count_distinct`` and ``hll_sketch_agg`` are HyperLogLog sketches and ``percentile_approx`` a
 Greenwald-Khanna summary; both are partial aggregates merged across tasks,
 so no group's values are gathered in one place.
 """
@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from parcelflow import schemas
 from parcelflow.functions.columns import minutes_between
 
-# Relative standard deviation of the distinct-count sketches: well inside the
-# 5 % (customers) and 2 % (orders) error budgets.
+# Relative standard deviation of the customer sketch, well inside its 5 % budget.
 CUSTOMERS_RSD = 0.01
-ORDERS_RSD = 0.004
+# 2**16 registers: a standard deviation of about 0.4 %, well inside the 2 % budget.
+ORDERS_SKETCH_BITS = 16
 # Percentile summary accuracy: rank error at most n / accuracy.
 PERCENTILE_ACCURACY = 10_000
 
@@ -31,7 +31,7 @@ def approx_daily_customers(orders: DataFrame) -> DataFrame:
 def approx_daily_orders(facts: DataFrame) -> DataFrame:
     """Estimated distinct orders per run date of the fact table."""
     return facts.groupBy("sysrundate").agg(
-        F.approx_count_distinct("order_id", ORDERS_RSD).cast("double").alias("orders_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", ORDERS_SKETCH_BITS)).cast("double").alias("orders_est"))
 
 
 def approx_delivery_time_percentiles(facts: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from parcelflow.operators import facts, inventory
 from parcelflow.plans.tables import Tables
 from parcelflow.sources import files as landing
 from parcelflow.sources import topics
-from parcelflow.streaming.ingest import ingest
+from parcelflow.streaming.ingest import ingest_again
 
 log = logging.getLogger(__name__)
 
@@ -182,7 +182,9 @@ def update_inventory_stock(tables: Tables, orders: DataFrame, run_date: dt.date,
 
 
 def reset_run_date(tables: Tables, run_date: dt.date) -> None:
-    """Delete one run date from orders, delivery and masterdata; empty the inventory."""
+    """Delete one run date from orders, delivery (rows landed by the ingest too) and masterdata; empty the inventory."""
+    for feed in ("orders", "delivery"):
+        tables.drop_landed_date(feed, run_date)
     for table in ("orders", "delivery", "masterdata"):
         tables.drop_run_date(table, run_date)
     tables.truncate("inventory")
@@ -197,21 +199,20 @@ def daily_run(tables: Tables, documents: DataFrame, read_topic: Callable[[str],
     ``read_topic`` gives the stream of a topic by name, e.g.
     ``lambda t: topics.read_kafka_stream(spark, servers, t)`` or a topic folder reader.
 
-    The feed tables are recreated with the reset, so the ingest reads both
-    topics again from their first message: a rerun lands the same rows, and
-    running the job twice leaves the same four tables. A failing stage raises.
+    The reset removes only the run date. The ingest then reads both topics from
+    their first message and lands what is missing: a rerun lands the same rows,
+    and rows of earlier days stay, also when the broker no longer holds their
+    messages. A failing stage raises.
     The day's fact rows are joined and classified in one projection and
     written once (the cycle rules only read columns the join produced).
     """
     counts: dict[str, int] = {}
     reset_run_date(tables, run_date)
-    for feed in ("orders", "delivery"):
-        tables.drop_feed(feed)
     counts.update({f"seed_{k}": v for k, v in seed_inventory(tables, documents).items()})
     for feed in ("orders", "delivery"):
-        ingest(tables, feed, read_topic(schemas.TOPICS[feed]))
-        counts[f"{feed}_landed"] = tables.table(f"{feed}_feed").count()
-        counts[f"{feed}_rejected"] = tables.table(f"{feed}_rejects").count()
+        first = ingest_again(tables, feed, read_topic(schemas.TOPICS[feed]))
+        counts[f"{feed}_landed"] = tables.table(f"{feed}_feed").where(F.col("load_id") >= first).count()
+        counts[f"{feed}_rejected"] = tables.table(f"{feed}_rejects").where(F.col("load_id") >= first).count()
     orders, delivery = tables.table("orders_all"), tables.table("delivery_all")
     day = facts.build_facts(orders, delivery, run_date)
     counts["facts_inserted"] = tables.replace_run_date(day, "masterdata", run_date)

@@ -97,7 +97,7 @@ class Tables:
     def create_feed(self, feed: str) -> None:
         """Feed and rejects tables of one topic, and the reader view."""
         self._create(f"{feed}_feed", f"{LINEAGE}, {ddl(schemas.TABLE_SCHEMAS[feed])}, load_id BIGINT",
-                     "load_id")
+                     "load_id, sysrundate")
         self._create(f"{feed}_rejects", f"{REJECT_COLUMNS}, load_id BIGINT", "load_id")
         cols = ", ".join(f"`{f.name}`" for f in schemas.TABLE_SCHEMAS[feed].fields)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(feed + '_all')} AS "
@@ -121,7 +121,8 @@ class Tables:
         # A micro-batch belongs to the streaming query's own session; its view lives there.
         session = df.sparkSession
         df.select(*cols).createOrReplaceTempView(view)
-        session.sql(f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (load_id = {int(load_id)}) "
+        dates = ", sysrundate" if "sysrundate" in cols else ""
+        session.sql(f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (load_id = {int(load_id)}{dates}) "
                     f"SELECT * FROM {view}")
         session.catalog.dropTempView(view)
 
@@ -178,6 +179,20 @@ class Tables:
         self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS "
                        f"PARTITION (sysrundate = {sql_date(run_date)})")
 
+    def drop_landed_date(self, feed: str, run_date: dt.date) -> None:
+        """Delete one run date from the rows that a feed's ingest landed."""
+        table, wanted = self.name(f"{feed}_feed"), f"sysrundate={run_date.isoformat()}"
+        for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect():
+            load, date = row.partition.split("/")
+            if date == wanted:
+                self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION "
+                               f"(load_id = {int(load.split('=')[1])}, sysrundate = {sql_date(run_date)})")
+
+    def next_load_id(self, feed: str) -> int:
+        """A load number above those of every landed and rejected message of a feed."""
+        used = [self.table(f"{feed}_{kind}").agg(F.max("load_id")).first()[0] for kind in ("feed", "rejects")]
+        return 1 + max((n for n in used if n is not None), default=-1)
+
     def truncate(self, table: str) -> None:
         """Remove every row, keeping the schema."""
         self.spark.sql(f"TRUNCATE TABLE {self.name(table)}")
