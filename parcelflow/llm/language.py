@@ -136,11 +136,16 @@ def train(texts: list[str], labels: list[str], steps: int = 500, batch: int = 25
 def fit(labelled: DataFrame) -> dict | None:
     """Train on a sample of rows with text and lang: the SAMPLE_TEXTS with the lowest hashes.
 
+    The number of labelled rows sets how low a hash must be to be looked at, so
+    tasks send the driver a few samples' worth of texts however many they are.
     None when no row has both.
     """
+    labelled = labelled.where("lang is not null")
+    lowest, share = -(1 << 63), min(1.0, 4 * SAMPLE_TEXTS / max(labelled.count(), 1))
+    highest = min(lowest + int(share * 2**64), (1 << 63) - 1)
     start = F.substring("text", 1, SAMPLE_BYTES // 2)  # at most SAMPLE_BYTES bytes in most alphabets
     rows = (
-        labelled.where("lang is not null and text rlike '[\\\\p{L}]'")
+        labelled.where(F.xxhash64("doc_id") <= highest).where("text rlike '[\\\\p{L}]'")
         .select(F.xxhash64("doc_id").alias("h"), start.alias("text"), "lang")
         .orderBy("h", "text", "lang").limit(SAMPLE_TEXTS).collect()
     )
