@@ -29,7 +29,7 @@ def basket_items(orders: DataFrame) -> DataFrame:
 
 def product_pair_counts(orders: DataFrame, min_baskets: int = 2) -> DataFrame:
     """Pairs of different products found together in at least ``min_baskets`` baskets."""
-    items = basket_items(orders)
+    items = basket_items(orders).persist()  # read for the support and for both sides of the join
     support = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("s"))
     kept = items.join(support.where(F.col("s") >= min_baskets).select("product_id"), "product_id")
     a = kept.select("order_id", F.col("product_id").alias("product_a"))

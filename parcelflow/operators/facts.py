@@ -30,8 +30,8 @@ def join_orders_deliveries(orders: DataFrame, delivery: DataFrame,
 
     Without a run date every date is processed in one plan, each order row meeting
     the delivery rows of its own run date. With one, both sides are cut to that
-    date first and joined on (order_id, customer_id) alone, the keys the
-    orders and delivery tables are bucketed by, so the join needs no shuffle.
+    date first, so only that date's partitions are read, and joined on
+    (order_id, customer_id).
     """
     keys = JOIN_KEYS
     if run_date is not None:

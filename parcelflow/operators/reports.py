@@ -378,37 +378,60 @@ def feed_backlog_by_partition(messages: DataFrame) -> DataFrame:
 def courier_gps_sessions(delivery: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Activity sessions per courier: a gap of more than ``gap_minutes`` starts a new one.
 
-    Two levels, so one busy courier never lands in a single task: fixes are
-    compared with their predecessor inside one-minute buckets; a bucket's
-    first fix takes its predecessor from the previous bucket's last fix, and
-    session numbers inside a bucket are offset by the breaks of earlier
-    buckets, both from windows over the small per-bucket table.
+    A break cannot fall inside one minute, so fixes are first folded into one
+    row per courier and minute. Windows run over those rows only, whose number
+    is bounded by the minutes of the history even for the busiest courier.
     """
-    fixes = (delivery.where(F.col("courier_id").isNotNull() & F.col("gps_ts").isNotNull())
-             .select("courier_id", "gps_ts", "order_id")
-             .withColumn("bucket", F.date_trunc("minute", "gps_ts")))
-    inside = Window.partitionBy("courier_id", "bucket").orderBy("gps_ts")
-    across = Window.partitionBy("courier_id").orderBy("bucket")
-    edges = (fixes.groupBy("courier_id", "bucket").agg(F.max("gps_ts").alias("last_ts"))
-             .withColumn("before", F.lag("last_ts").over(across)).drop("last_ts"))
-    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    prev = F.coalesce(F.lag("gps_ts").over(inside), F.col("before"))
-    flagged = (fixes.join(edges, ["courier_id", "bucket"])
-               .withColumn("brk", F.when(prev.isNull() | (F.col("gps_ts") - prev > gap), 1).otherwise(0)))
-    local = flagged.withColumn(
-        "local", F.sum("brk").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
-    offsets = (flagged.groupBy("courier_id", "bucket").agg(F.sum("brk").alias("b"))
-               .withColumn("offset", F.coalesce(
-                   F.sum("b").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .drop("b"))
-    numbered = local.join(offsets, ["courier_id", "bucket"]).withColumn(
-        "session", F.col("offset") + F.col("local"))
-    return (numbered.groupBy("courier_id", "session").agg(
-        F.min("gps_ts").alias("session_start"), F.max("gps_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("fixes"), F.count_distinct("order_id").alias("orders"))
+    minutes = (delivery.where(F.col("courier_id").isNotNull() & F.col("gps_ts").isNotNull())
+               .groupBy("courier_id", F.date_trunc("minute", "gps_ts").alias("minute"))
+               .agg(F.min("gps_ts").alias("first"), F.max("gps_ts").alias("last"),
+                    F.count(F.lit(1)).alias("n"), F.collect_set("order_id").alias("ids")))
+    in_time = Window.partitionBy("courier_id").orderBy("minute")
+    before = F.lag("last").over(in_time)
+    breaks = F.when(before.isNull() | (F.col("first") - before > F.expr(f"INTERVAL {gap_minutes} MINUTES")), 1).otherwise(0)
+    numbered = minutes.withColumn("breaks", breaks).withColumn("session", F.sum("breaks").over(in_time))
+    # One row per order of a minute; the first one carries the minute's fixes.
+    spread = numbered.select("courier_id", "session", "first", "last", "n", F.posexplode_outer("ids").alias("place", "order_id"))
+    return (spread.groupBy("courier_id", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+        F.sum(F.when(F.coalesce("place", F.lit(0)) == 0, F.col("n"))).alias("fixes"),
+        F.count_distinct("order_id").alias("orders"))
         .drop("session"))
 
 
+def open_order_backlog(orders: DataFrame) -> DataFrame:
+    """Orders still open at the end of each run date, by days since they first landed.
+
+    An order is open from a run date on which it landed as Processing or
+    Shipped until the next one on which it lands. These spans are counted per
+    (first date, from, until) before they are spread over the days, so the
+    spread rows depend on the number of dates, not of orders.
+    """
+    rows = orders.where(F.col("sysrundate").isNotNull() & F.col("order_id").isNotNull())
+    waiting = F.coalesce(F.col("sameday_order_status").isin("Processing", "Shipped"), F.lit(False))
+    landings = rows.groupBy("order_id", "sysrundate").agg(F.bool_or(waiting).alias("waiting"))
+    by_date = Window.partitionBy("order_id").orderBy("sysrundate")
+    spans = (landings.withColumns({"first": F.min("sysrundate").over(by_date), "until": F.lead("sysrundate").over(by_date)})
+             .where("waiting").groupBy("first", "sysrundate", "until").agg(F.count(F.lit(1)).alias("n")))
+    last = F.coalesce(F.date_sub("until", 1), rows.agg(F.max("sysrundate")).scalar())
+    days = spans.select("first", "n", F.explode(F.sequence("sysrundate", last)).alias("sysrundate"))
+    return (days.join(rows.select("sysrundate").distinct(), "sysrundate", "left_semi")
+            .groupBy("sysrundate", F.date_diff("sysrundate", "first").alias("age_days"))
+            .agg(F.sum("n").alias("open_orders")))
+
+
+def order_cycle_length(facts: DataFrame) -> DataFrame:
+    """Days from the start of an order cycle to its end, per starting date; NULL while it has not ended."""
+    on = lambda label: F.when(F.col("ordercycle_indicator") == label, F.col("sysrundate"))
+    per_order = facts.groupBy("order_id").agg(
+        F.min(on(schemas.CYCLE_START)).alias("start_date"),
+        F.collect_set(on(schemas.CYCLE_END)).alias("ends"))  # at most one entry per run date
+    end = F.array_min(F.filter("ends", lambda day: day > F.col("start_date")))
+    return (per_order.where(F.col("start_date").isNotNull())
+            .groupBy("start_date", F.date_diff(end, "start_date").alias("days_to_end"))
+            .agg(F.count(F.lit(1)).alias("orders")))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 
@@ -695,3 +718,25 @@ SELECT sysrundate, inventory_source, COUNT(*) AS late_rows, COUNT(DISTINCT order
        {sql_rounded_avg('SUM(m)', 'COUNT(m)', 4)} AS avg_minutes_before_midnight
 FROM l GROUP BY 1, 2
 """
+
+OPEN_ORDER_BACKLOG_SQL = """
+WITH landings AS (
+  SELECT sysrundate, order_id, bool_or(COALESCE(sameday_order_status IN ('Processing', 'Shipped'), FALSE)) AS waiting
+  FROM order_log WHERE sysrundate IS NOT NULL AND order_id IS NOT NULL GROUP BY 1, 2),
+states AS (
+  SELECT d.sysrundate, l.order_id, arg_max(l.waiting, l.sysrundate) AS waiting, MIN(l.sysrundate) AS first_date
+  FROM (SELECT DISTINCT sysrundate FROM landings) d JOIN landings l ON l.sysrundate <= d.sysrundate GROUP BY 1, 2)
+SELECT sysrundate, CAST(sysrundate - first_date AS INT) AS age_days, COUNT(*) AS open_orders
+FROM states WHERE waiting GROUP BY 1, 2
+"""
+
+ORDER_CYCLE_LENGTH_SQL = with_facts("""
+SELECT start_date, CAST(end_date - start_date AS INT) AS days_to_end, COUNT(*) AS orders
+FROM (SELECT s.order_id, s.start_date, MIN(e.sysrundate) AS end_date
+      FROM (SELECT order_id, MIN(sysrundate) AS start_date FROM facts
+            WHERE ordercycle_indicator = 'Order Cycle Start' GROUP BY 1) s
+      LEFT JOIN facts e ON e.order_id = s.order_id AND e.sysrundate > s.start_date
+                        AND e.ordercycle_indicator = 'Order Cycle End'
+      GROUP BY 1, 2)
+GROUP BY 1, 2
+""")

@@ -7,7 +7,7 @@ so no group's values are gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow import schemas
@@ -46,16 +46,14 @@ def approx_delivery_time_percentiles(facts: DataFrame) -> DataFrame:
 
 
 def approx_top_products(orders: DataFrame, share: float = 0.01) -> DataFrame:
-    """Products on at least ``share`` of the order rows, with their row counts, in one scan.
+    """Products on at least ``share`` of the order rows, with their row counts.
 
     Counts are combined map-side per task (a hot product becomes one partial
     count per task), and only one row per product reaches the shuffle; the
-    grand total is summed over those per-product rows (bounded by the
-    catalogue, not by the order volume), so the table is read once. The
-    counts are exact, which is within any error budget of a sketch.
+    grand total is a single number that reads no column. The counts are
+    exact, which is within any error budget of a sketch.
     """
     per_product = orders.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
-    return (per_product.withColumn("total", total)
-            .where(F.col("product_id").isNotNull() & (F.col("n") >= F.lit(share) * F.col("total")))
+    total = orders.agg(F.count(F.lit(1))).scalar()
+    return (per_product.where(F.col("product_id").isNotNull() & (F.col("n") >= F.lit(share) * total))
             .select("product_id", F.col("n").cast("double").alias("rows_est")))

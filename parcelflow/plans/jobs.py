@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from parcelflow import schemas
 from parcelflow.functions.conform import BACKFILL_RULES, conform_json
-from parcelflow.operators import facts, inventory
+from parcelflow.operators import dashboards, facts, inventory
 from parcelflow.plans.tables import Tables
 from parcelflow.sources import files as landing
 from parcelflow.sources import topics
@@ -142,12 +142,14 @@ def feed_file_elements(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 def publish_feed_files(files: DataFrame, topic_root: str) -> tuple[dict[str, int], DataFrame]:
     """Publish the day files' elements to their topic folders, keyless and unvalidated.
 
+    Offsets go on after those of earlier publishes, so each message keeps its own.
     Returns the message count and the skipped files (those not holding a JSON array).
     """
     messages, skipped = feed_file_elements(files)
     obs = Observation("published")
+    first = topics.next_offset(files.sparkSession, topic_root)
     out = messages.select(
-        "topic", F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
+        "topic", F.lit(0).alias("partition"), (F.monotonically_increasing_id() + first).alias("offset"),
         F.localtimestamp().alias("msg_ts"), "value",
         F.col("file_name").alias("source_file"), F.col("position").alias("source_position"))
     topics.write_to_folder(out.observe(obs, F.count(F.lit(1)).alias("n")), topic_root)
@@ -190,6 +192,26 @@ def reset_run_date(tables: Tables, run_date: dt.date) -> None:
     tables.truncate("inventory")
 
 
+# ---------------------------------------------------------------- dashboards
+
+def refresh_dashboards(tables: Tables) -> dict[str, DataFrame]:
+    """Compute the seven dashboards from the stored tables and store each as ``dashboard_<name>``."""
+    stored = tables.table("masterdata").where(F.col("sysrundate").isNotNull())
+    stock = tables.table("inventory")
+    results = {
+        "daily_orders": dashboards.daily_orders(stored),
+        "daily_avg_cart_value": dashboards.daily_avg_cart_value(stored),
+        "daily_avg_delivery_time": dashboards.daily_avg_delivery_time(stored),
+        "low_inventory": dashboards.low_inventory(stock),
+        "top_product_per_warehouse": dashboards.top_product_per_warehouse(tables.table("masterdata"), stock),
+        "delivery_type_share": dashboards.delivery_type_share(tables.table("masterdata")),
+        "courier_last_location": dashboards.courier_last_location(tables.table("delivery_all")),
+    }
+    for name, rows in results.items():
+        rows.write.mode("overwrite").saveAsTable(tables.name(f"dashboard_{name}"))
+    return {name: tables.table(f"dashboard_{name}") for name in results}
+
+
 # ---------------------------------------------------------------- daily run
 
 def daily_run(tables: Tables, documents: DataFrame, read_topic: Callable[[str], DataFrame],

@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelflow.operators import dashboards, facts
+from parcelflow.operators import dashboards, facts, inventory
 from parcelflow.operators import baskets, models, sketches, zones
 from parcelflow.operators import reports as ops
 from parcelflow.sources import landed
@@ -212,8 +212,14 @@ def late_landed_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stock_cover_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Days of stock left per inventory row at the median daily demand of the last 28 run dates."""
-    from parcelflow.operators import inventory
-    orders = landed.order_log(spark, folder)
-    return inventory.stock_cover_days(landed.stock_snapshot(spark, folder),
-                                      models.demand_forecast(orders, train_end=dt.date(2026, 3, 30)))
+    """Days of stock left per inventory row at the mean daily demand of the last 28 run dates."""
+    return inventory.stock_cover_days(landed.stock_snapshot(spark, folder), landed.order_log(spark, folder),
+                                      dt.date(2026, 3, 30))
+
+
+def open_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.open_order_backlog(landed.order_log(spark, folder))
+
+
+def order_cycle_length(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.order_cycle_length(landed_facts(spark, folder))

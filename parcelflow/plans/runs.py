@@ -19,12 +19,13 @@ from parcelflow.plans.tables import Tables
 from parcelflow.session import fresh_folder
 from parcelflow.sources import files as landing
 from parcelflow.sources import landed, topics
-from parcelflow.streaming.ingest import ingest, ingest_outcome
+from parcelflow.streaming.ingest import ingest, ingest_outcome, ingest_until
 
 # Run date of the single-day jobs over the landed history, and of the topics' feed day.
 HISTORY_RUN_DATE = dt.date(2026, 3, 30)
 FEED_RUN_DATE = dt.date(2026, 3, 31)
 MESSAGES_PER_BATCH = 500
+FILES_PER_BATCH = 8  # of MESSAGES_PER_BATCH messages each, for the running aggregates
 
 
 def fact_rows(tables: Tables, run_date: dt.date) -> DataFrame:
@@ -108,6 +109,42 @@ def publish_feed_files(spark: SparkSession, folder: str) -> DataFrame:
                             F.col("source_position").alias("position"), "value")
 
 
+def publish_and_ingest_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the day files, consume those messages, and tell for each what became of it."""
+    tables, root = Tables.create(spark), fresh_folder(spark, "topics")
+    _, skipped = jobs.publish_feed_files(landed.source_files(spark, folder), root)
+    tables.append(skipped.select("file_name", F.col("topic").alias("target_table"), F.lit("skipped").alias("outcome")),
+                  "file_rejects")
+    parts = []
+    for feed, topic in schemas.TOPICS.items():
+        ingest(tables, feed, topics.read_folder_stream(spark, root, topic))
+        published = spark.read.parquet(topics.topic_path(root, topic))
+        outcome = ingest_outcome(tables, feed).select(
+            "partition", "offset", "accepted", "sysrundate", "order_id", "customer_id")
+        parts.append(published.join(outcome, ["partition", "offset"]).select(
+            "topic", F.col("source_file").alias("file_name"), F.col("source_position").alias("position"),
+            "accepted", "sysrundate", "order_id", "customer_id"))
+    return parts[0].unionByName(parts[1])
+
+
+def dashboards_from_stored_facts(spark: SparkSession, folder: str, run_date: dt.date = FEED_RUN_DATE) -> DataFrame:
+    """Store history, landed facts and one daily run, then refresh the dashboards from the stored tables alone.
+
+    Returns the three daily dashboards side by side.
+    """
+    tables = Tables.create(spark)
+    jobs.backfill_tables(tables, landed.source_files(spark, folder))
+    orders, delivery = landed.order_log(spark, folder), landed.delivery_log(spark, folder)
+    tables.append(delivery, "delivery")
+    tables.append(facts.build_facts(orders, delivery), "masterdata")
+    root = _feed_topics(spark, folder)
+    jobs.daily_run(tables, landed.catalogue(spark, folder),
+                   lambda topic: topics.read_folder_stream(spark, root, topic), run_date)
+    shown = jobs.refresh_dashboards(tables)
+    return (shown["daily_orders"].join(shown["daily_avg_cart_value"], "sysrundate", "left")
+            .join(shown["daily_avg_delivery_time"], "sysrundate", "left").orderBy("sysrundate"))
+
+
 def reset_run_date(spark: SparkSession, folder: str, run_date: dt.date = HISTORY_RUN_DATE) -> DataFrame:
     tables = Tables.create(spark)
     orders, delivery = landed.order_log(spark, folder), landed.delivery_log(spark, folder)
@@ -169,12 +206,12 @@ def bounded_ingest_per_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_ingest_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop after the first micro-batch, restart from the saved position, restart once more."""
+    """Break off in the second micro-batch, restart from the saved position, restart once more."""
     tables = Tables.create(spark)
     root = _feed_topics(spark, folder, MESSAGES_PER_BATCH)
-    for trigger in ({"once": True}, {"availableNow": True}, {"availableNow": True}):
+    for run in (lambda *stream: ingest_until(*stream, stop_at=1), ingest, ingest):
         for feed in ("orders", "delivery"):
-            ingest(tables, feed, topics.read_folder_stream(spark, root, schemas.TOPICS[feed], 1), trigger)
+            run(tables, feed, topics.read_folder_stream(spark, root, schemas.TOPICS[feed], 1))
     return _landed_messages(tables).drop("load_id")
 
 
@@ -194,21 +231,16 @@ def feed_acceptance_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- running aggregates over the topics
 
-def _topic_streams(spark: SparkSession, folder: str, batches: int = 4):
-    """Tables, and a factory of topic streams drained in about ``batches`` micro-batches each.
+def _topic_streams(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH):
+    """Tables, and a factory of topic streams that read ``files_per_batch`` files in each micro-batch.
 
-    Running state is carried across micro-batches whatever their size; a few
-    batches per topic keep that exercised without paying per-batch overhead
-    hundreds of times on a large feed.
+    The files of a batch are read in parallel: raise the number with the cluster.
     """
     tables = Tables.create(spark)
-    messages = landed.feed_messages(spark, folder).count()
-    root = _feed_topics(spark, folder, max(MESSAGES_PER_BATCH, -(-messages // (2 * batches))))
+    root = _feed_topics(spark, folder, MESSAGES_PER_BATCH)
 
     def stream(feed: str | None = None) -> DataFrame:
-        if feed is None:
-            return topics.read_folder_stream(spark, root, "*", 1)
-        return topics.read_folder_stream(spark, root, schemas.TOPICS[feed], 1)
+        return topics.read_folder_stream(spark, root, schemas.TOPICS[feed] if feed else "*", files_per_batch)
     return tables, stream
 
 

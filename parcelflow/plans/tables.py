@@ -2,10 +2,8 @@
 
 - ``orders``, ``delivery`` and ``masterdata`` are partitioned by ``sysrundate``:
   replacing or deleting a run date is a partition operation, and a date
-  filter prunes partitions. ``orders`` and ``delivery`` are also bucketed by
-  (order_id, customer_id) into the same number of buckets, so one run date's
-  fact join reads both sides co-located and needs no shuffle. Size the
-  buckets so one bucket of one date is about a file's worth (~1 GB).
+  filter prunes partitions. Writes gather the rows of a date first and split
+  large dates by size, so files are neither many nor huge.
 - ``inventory`` is one snapshot, replaced whole (staged first).
 - ``orders_feed`` / ``delivery_feed`` hold rows landed from the topics, with
   the message they came from, partitioned by micro-batch id (``load_id``). A
@@ -54,20 +52,17 @@ class Tables:
     spark: SparkSession
     database: str
     location: str
-    buckets: int = 8
 
     @classmethod
     def create(cls, spark: SparkSession, location: str | None = None,
-               database: str | None = None, buckets: int = 8) -> "Tables":
+               database: str | None = None) -> "Tables":
         """Create the database (at ``location``) and every table in it, if absent."""
         database = database or f"parcelflow_{uuid.uuid4().hex[:12]}"
         location = location or fresh_folder(spark, database)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-        tables = cls(spark, database, location, buckets)
+        tables = cls(spark, database, location)
         for name in HISTORY_TABLES:
-            bucketing = f"CLUSTERED BY (order_id, customer_id) INTO {buckets} BUCKETS" \
-                if name in FEEDS else None
-            tables._create(name, ddl(schemas.TABLE_SCHEMAS[name]), "sysrundate", bucketing)
+            tables._create(name, ddl(schemas.TABLE_SCHEMAS[name]), "sysrundate")
         tables._create("inventory", ddl(schemas.INVENTORY))
         tables._create("inventory_rejects", ddl(schemas.CATALOGUE) + ", doc_id STRING, reject_reason STRING")
         tables._create("file_rejects", FILE_REJECT_COLUMNS)
@@ -82,11 +77,9 @@ class Tables:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
-    def _create(self, table: str, columns: str, partition: str | None = None,
-                bucketing: str | None = None) -> None:
+    def _create(self, table: str, columns: str, partition: str | None = None) -> None:
         part = f" PARTITIONED BY ({partition})" if partition else ""
-        bucket = f" {bucketing}" if bucketing else ""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet{part}{bucket}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet{part}")
 
     def position(self, table: str) -> str:
         """Streaming checkpoint of a table that a stream writes, inside the table's folder."""
@@ -121,7 +114,7 @@ class Tables:
         # A micro-batch belongs to the streaming query's own session; its view lives there.
         session = df.sparkSession
         df.select(*cols).createOrReplaceTempView(view)
-        dates = ", sysrundate" if "sysrundate" in cols else ""
+        dates = ", sysrundate" if table in [f"{feed}_feed" for feed in FEEDS] else ""
         session.sql(f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (load_id = {int(load_id)}{dates}) "
                     f"SELECT * FROM {view}")
         session.catalog.dropTempView(view)
@@ -129,18 +122,12 @@ class Tables:
     # ---------------------------------------------------------------- history tables
 
     def append(self, df: DataFrame, table: str) -> int:
-        """Append rows (by column name, no de-duplication); returns the number written.
-
-        Rows for a bucketed table are first grouped by (run date, bucket), so
-        each (date, bucket) is written by one task as one file instead of one
-        file per task.
-        """
+        """Append rows (by column name, no de-duplication); returns the number written."""
         obs = Observation(f"append_{uuid.uuid4().hex[:8]}")
         cols = self.table(table).columns
         rows = df.select(*cols)
-        if table in FEEDS:
-            bucket = F.pmod(F.hash("order_id", "customer_id"), F.lit(self.buckets))
-            rows = rows.repartition(F.col("sysrundate"), bucket)
+        if table in HISTORY_TABLES:
+            rows = rows.hint("rebalance", "sysrundate")
         rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(self.name(table))
         return int(obs.get["rows"])
 
@@ -169,7 +156,7 @@ class Tables:
         """Replace every run date present in ``df`` (dynamic partition overwrite); others stay."""
         obs = Observation(f"replace_all_{uuid.uuid4().hex[:8]}")
         cols = self.table(table).columns
-        rows = df.select(*cols).observe(obs, F.count(F.lit(1)).alias("rows"))
+        rows = df.select(*cols).hint("rebalance", "sysrundate").observe(obs, F.count(F.lit(1)).alias("rows"))
         (rows.write.option("partitionOverwriteMode", "dynamic")
          .insertInto(self.name(table), overwrite=True))
         return int(obs.get["rows"])

@@ -12,6 +12,7 @@ the same columns ``(topic, partition, offset, msg_ts, value)``:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,18 @@ def write_to_folder(messages: DataFrame, root: str, messages_per_file: int | Non
         writer.parquet(topic_path(root, topic))
 
 
+def next_offset(spark: SparkSession, root: str) -> int:
+    """An offset above those of every message in the topic folders; 0 before the first publish."""
+    try:
+        messages = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{root.rstrip('/')}/*")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+    last = messages.agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def read_folder_stream(spark: SparkSession, root: str, topic: str,
                        files_per_batch: int | None = None) -> DataFrame:
     """Stream of a topic folder from its first file."""

@@ -1,7 +1,8 @@
 """Running aggregates over the topics, kept up to date as messages arrive.
 
-Every query keeps its state in Spark's state store (checkpointed, so it
-survives restarts) and emits changed groups in ``update`` mode. The sink is a
+Every query keeps its state in Spark's state store and its position beside
+its table in the database, so a restart over the same tables goes on where the
+last run stopped and reads only new messages. It emits changed groups in ``update`` mode. The sink is a
 changelog table partitioned by micro-batch: a replayed batch overwrites its
 own partition. The current result is the newest changelog row per key, which
 is independent of how the messages were split into micro-batches or of their
@@ -14,7 +15,6 @@ streaming de-duplication on (group, order) followed by a count.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -41,9 +41,15 @@ class Changelog:
         position = self.tables.position(self.name)
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            self.tables.write_batch(batch, self.name, batch_id)
-            if on_batch is not None:
+            if on_batch is None:
+                self.tables.write_batch(batch, self.name, batch_id)
+                return
+            batch = batch.persist()  # used twice, aggregated once
+            try:
+                self.tables.write_batch(batch, self.name, batch_id)
                 on_batch(batch, batch_id)
+            finally:
+                batch.unpersist()
 
         query = (stream.writeStream.outputMode(output_mode).foreachBatch(write)
                  .option("checkpointLocation", position)
@@ -79,10 +85,10 @@ def accepted(messages: DataFrame, feed: str) -> DataFrame:
 def daily_orders(tables: Tables, orders_stream: DataFrame) -> DataFrame:
     """Running distinct orders, order rows and quantity per run date."""
     rows = accepted(orders_stream, "orders")
-    distinct = Changelog(tables, f"daily_distinct_{uuid.uuid4().hex[:8]}")
+    distinct = Changelog(tables, "daily_distinct")
     distinct.run(rows.dropDuplicates(["sysrundate", "order_id"]).groupBy("sysrundate")
                  .agg(F.count("order_id").alias("orders")))
-    totals = Changelog(tables, f"daily_totals_{uuid.uuid4().hex[:8]}")
+    totals = Changelog(tables, "daily_totals")
     totals.run(rows.groupBy("sysrundate").agg(F.count(F.lit(1)).alias("order_rows"),
                                               F.sum("quantity").alias("quantity")))
     return (distinct.latest(["sysrundate"]).join(totals.latest(["sysrundate"]), "sysrundate")
@@ -93,7 +99,7 @@ def daily_orders(tables: Tables, orders_stream: DataFrame) -> DataFrame:
 def demand_per_product(tables: Tables, orders_stream: DataFrame) -> DataFrame:
     """Running demand per run date, product and warehouse, every status."""
     keys = ["sysrundate", "product_id", "inventory_source"]
-    sink = Changelog(tables, f"demand_{uuid.uuid4().hex[:8]}")
+    sink = Changelog(tables, "demand")
     sink.run(accepted(orders_stream, "orders").groupBy(*keys)
              .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("demand")))
     return sink.latest(keys)
@@ -104,12 +110,12 @@ def hourly_orders(tables: Tables, orders_stream: DataFrame) -> DataFrame:
     rows = accepted(orders_stream, "orders").where(F.col("order_ts").isNotNull())
     hour = F.window("order_ts", "1 hour")
     flat = [F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")]
-    distinct = Changelog(tables, f"hourly_distinct_{uuid.uuid4().hex[:8]}")
+    distinct = Changelog(tables, "hourly_distinct")
     distinct.run(rows.withColumn("hour_start", F.date_trunc("hour", "order_ts"))
                  .dropDuplicates(["hour_start", "order_id"])
                  .groupBy(hour.alias("w")).agg(F.count("order_id").alias("orders"))
                  .select(*flat, "orders"))
-    totals = Changelog(tables, f"hourly_totals_{uuid.uuid4().hex[:8]}")
+    totals = Changelog(tables, "hourly_totals")
     totals.run(rows.groupBy(hour.alias("w")).agg(F.count(F.lit(1)).alias("order_rows"))
                .select(*flat, "order_rows"))
     keys = ["window_start", "window_end"]
@@ -119,7 +125,7 @@ def hourly_orders(tables: Tables, orders_stream: DataFrame) -> DataFrame:
 
 def courier_last_location(tables: Tables, delivery_stream: DataFrame) -> DataFrame:
     """Each courier's latest fix (greatest gps_ts, then order_id, lat, lon; NULLs last)."""
-    sink = Changelog(tables, f"courier_last_{uuid.uuid4().hex[:8]}")
+    sink = Changelog(tables, "courier_last")
     sink.run(accepted(delivery_stream, "delivery").groupBy("courier_id")
              .agg(F.max(F.struct("gps_ts", "order_id", "lat", "lon")).alias("last"))
              .select("courier_id", F.col("last.gps_ts").alias("gps_ts"),
@@ -132,7 +138,7 @@ def courier_last_location(tables: Tables, delivery_stream: DataFrame) -> DataFra
 
 def dedup_messages(tables: Tables, messages: DataFrame) -> DataFrame:
     """One row per distinct (topic, text): its first copy (msg_ts, partition, offset) and copies."""
-    sink = Changelog(tables, f"dedup_{uuid.uuid4().hex[:8]}")
+    sink = Changelog(tables, "dedup")
     sink.run(messages.where(F.col("value").isNotNull()).groupBy("topic", "value")
              .agg(F.min(F.struct("msg_ts", "partition", "offset")).alias("first"),
                   F.count(F.lit(1)).alias("copies"))
@@ -145,7 +151,7 @@ def order_delivery_join(tables: Tables, orders_stream: DataFrame, delivery_strea
     """Unclassified fact rows from joining the two topic streams (either side may arrive first)."""
     o = accepted(orders_stream, "orders").drop("topic", "partition", "offset")
     d = accepted(delivery_stream, "delivery").drop("topic", "partition", "offset")
-    sink = Changelog(tables, f"stream_facts_{uuid.uuid4().hex[:8]}")
+    sink = Changelog(tables, "stream_facts")
     sink.run(join_orders_deliveries(o, d), output_mode="append")
     return sink.rows().select(*[f.name for f in schemas.MASTERDATA.fields])
 
@@ -168,22 +174,20 @@ def stock_alerts(tables: Tables, orders_stream: DataFrame, stock: DataFrame, run
             "remaining", F.col("stock_level").cast("long") - F.col("demand"))
         return hit.where((F.col("demand") > 0) & (F.col("remaining") < threshold))
 
-    raised = f"stock_alerts_raised_{uuid.uuid4().hex[:8]}"
+    raised = "stock_alerts_raised"
     tables._create(raised, "product_id STRING, warehouse_id STRING, stock_level INT, demand BIGINT, "
                    "remaining BIGINT, load_id BIGINT", "load_id")
     keys = ["product_id", "inventory_source"]
     day = accepted(orders_stream, "orders").where(
         (F.col("sysrundate") == F.lit(run_date)) & F.col("product_id").isNotNull()
         & F.col("inventory_source").isNotNull())
-    sink = Changelog(tables, f"stock_demand_{uuid.uuid4().hex[:8]}")
+    sink = Changelog(tables, "stock_demand")
     sink.run(day.groupBy(*keys).agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("demand")),
              on_batch=lambda batch, batch_id: tables.write_batch(alerts(batch), raised, batch_id))
     return alerts(sink.latest(keys)).select("product_id", "warehouse_id", "stock_level", "demand",
                                             "remaining")
 
 
-
-
 def courier_sessions(tables: Tables, delivery_stream: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Activity sessions per courier kept up to date from the delivery topic.
 
@@ -196,7 +200,7 @@ def courier_sessions(tables: Tables, delivery_stream: DataFrame, gap_minutes: in
     fixes = accepted(delivery_stream, "delivery").where(
         F.col("courier_id").isNotNull() & F.col("gps_ts").isNotNull())
     window = F.session_window("gps_ts", f"{gap_minutes * 60} seconds 1 microsecond")
-    sink = Changelog(tables, f"courier_sessions_{uuid.uuid4().hex[:8]}")
+    sink = Changelog(tables, "courier_sessions")
     sink.run(fixes.groupBy("courier_id", window.alias("w")).agg(
         F.min("gps_ts").alias("session_start"), F.max("gps_ts").alias("session_end"),
         F.count(F.lit(1)).alias("fixes"),

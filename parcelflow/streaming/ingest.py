@@ -11,6 +11,7 @@ feed table, one per table; recreating the table starts a new position.
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -65,16 +66,25 @@ def ingest_again(tables: Tables, feed: str, messages: DataFrame) -> int:
 
 
 def start_ingest(tables: Tables, feed: str, messages: DataFrame,
-                 trigger: dict | None = None) -> StreamingQuery:
+                 trigger: dict | None = None, stop_at: int | None = None) -> StreamingQuery:
     """Start ingesting a topic stream into a feed's tables from its saved position.
 
+    With ``stop_at``, the query breaks off when it reaches that micro-batch,
+    which then stays unwritten.
+
     ``trigger`` defaults to ``availableNow``: drain everything new, in
     micro-batches bounded by the source's cap, then stop by itself.
     """
     topic = schemas.TOPICS[feed]
     stream = messages.where(F.col("topic") == topic)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        if batch_id == stop_at:
+            raise InterruptedError(f"stopped at micro-batch {batch_id}")
+        land_batch(tables, feed, batch, batch_id)
+
     writer = (stream.writeStream.queryName(f"ingest_{feed}_{tables.database}")
-              .foreachBatch(lambda df, batch_id: land_batch(tables, feed, df, batch_id))
+              .foreachBatch(land)
               .option("checkpointLocation", tables.feed_position(feed)))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
@@ -87,6 +97,16 @@ def ingest(tables: Tables, feed: str, messages: DataFrame, trigger: dict | None
         raise query.exception()
 
 
+def ingest_until(tables: Tables, feed: str, messages: DataFrame, stop_at: int) -> None:
+    """Ingest the micro-batches before ``stop_at``, then break off as a crash would; the next run goes on from there."""
+    query = start_ingest(tables, feed, messages, stop_at=stop_at)
+    try:
+        query.awaitTermination()
+    except StreamingQueryException as stopped:
+        if "stopped at micro-batch" not in str(stopped):
+            raise
+
+
 def ingest_outcome(tables: Tables, feed: str) -> DataFrame:
     """Per consumed message: accepted or not, the reason, and the converted columns."""
     data = [f.name for f in schemas.TABLE_SCHEMAS[feed].fields]

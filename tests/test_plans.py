@@ -1,4 +1,4 @@
-"""Physical plans: partition pruning, shuffle-free daily join, pushdown, no Python in the plans."""
+"""Physical plans: partition pruning, files per date, pushdown, no Python in the plans."""
 
 from __future__ import annotations
 
@@ -30,14 +30,10 @@ def filled(spark, sf001):
     return tables
 
 
-def test_daily_join_over_bucketed_tables_needs_no_shuffle(spark, filled):
-    joined = facts.join_orders_deliveries(filled.table("orders"), filled.table("delivery"), D)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = plan_of(joined)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "SortMergeJoin" in plan and "Exchange" not in plan
+def test_a_run_date_is_written_as_few_files(filled):
+    for table in ("orders", "masterdata"):
+        rows = filled.table(table)
+        assert len(rows.inputFiles()) == rows.select("sysrundate").distinct().count()
 
 
 def test_run_date_filter_prunes_partitions(spark, filled):
@@ -71,3 +67,8 @@ def test_scans_are_pruned(spark, sf001):
     assert "ReadSchema: struct<order_id:bigint,lat:string,lon:string,courier_id:string,gps_ts:timestamp_ntz>" in plan
     plan = plan_of(r.daily_orders(spark, sf001))
     assert "PushedFilters: [IsNotNull(sysrundate), IsNotNull(order_id), IsNotNull(customer_id)]" in plan
+
+
+def test_baskets_and_top_products_read_order_columns_once(spark, sf001):
+    assert plan_of(r.courier_gps_sessions(spark, sf001)).count("Location:") == 1
+    assert "Window" not in plan_of(r.approx_top_products(spark, sf001))

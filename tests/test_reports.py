@@ -19,7 +19,7 @@ NAMES = [
     "category_daily_quantity", "status_vocabulary_report", "data_quality_profile",
     "product_sales_rank", "catalogue_stock_mismatch", "warehouse_stock_summary",
     "duplicate_catalogue_documents", "feed_backlog_by_partition", "courier_gps_sessions",
-    "late_landed_orders",
+    "late_landed_orders", "open_order_backlog", "order_cycle_length",
 ]
 TOLERANCE = {"courier_daily_distance": 1e-6}
 
@@ -84,4 +84,12 @@ def test_stock_cover_days(spark, sf001):
         if row.cover_days is not None:
             assert abs(row.cover_days * row.daily_demand - row.stock_level) < 1e-6
         else:
-            assert row.daily_demand == 0 or row.stock_level is None
+            assert row.daily_demand <= 0 or row.stock_level is None
+    want = duck(sf001).execute("""
+        SELECT s.product_id, s.warehouse_id, s.stock_level / d.mean FROM stock_snapshot s
+        JOIN (SELECT product_id, inventory_source, SUM(quantity) / 28.0 AS mean FROM order_log
+              WHERE sysrundate BETWEEN DATE '2026-03-03' AND DATE '2026-03-30' GROUP BY 1, 2) d
+          ON s.product_id = d.product_id AND s.warehouse_id = d.inventory_source
+        WHERE d.mean > 0 AND s.stock_level IS NOT NULL""").fetchall()
+    assert len(want) > 100
+    assert_same_rows([(x.product_id, x.warehouse_id, x.cover_days) for x in rows if x.cover_days is not None], want)

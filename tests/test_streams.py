@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from parcelflow import schemas
 from parcelflow.operators import facts
-from parcelflow.plans import jobs, runs
+from parcelflow.plans import jobs, reports, runs
 from parcelflow.plans.tables import Tables
 from parcelflow.session import fresh_folder
 from parcelflow.sources import landed, topics
+from parcelflow.streaming import aggregates
 from parcelflow.streaming import ingest as ingest_mod
 from parcelflow.streaming.ingest import conform_messages, ingest
 from tests.compare import assert_same_rows, rows_of
@@ -47,6 +49,61 @@ def test_bounded_batches(spark, sf001):
     assert len({b for _, b in per_batch}) > 1
 
 
+def test_stopped_ingest_leaves_messages_for_the_restart(spark, sf001):
+    tables, root = Tables.create(spark), fresh_folder(spark, "topics")
+    topics.write_to_folder(landed.feed_messages(spark, sf001), root, 500)
+    stream = lambda: topics.read_folder_stream(spark, root, "orders_topic", 1)
+    total = accepted_batch(spark, sf001, "orders").count()
+    ingest_mod.ingest_until(tables, "orders", stream(), 1)
+    assert 0 < tables.table("orders_feed").count() < total
+    ingest(tables, "orders", stream())
+    assert tables.table("orders_feed").count() == total
+
+
+def test_running_aggregates_go_on_after_a_restart(spark, sf001):
+    tables, root = Tables.create(spark), fresh_folder(spark, "topics")
+    messages = landed.feed_messages(spark, sf001)
+    stream = lambda: topics.read_folder_stream(spark, root, "orders_topic")
+    topics.write_to_folder(messages.where("offset % 2 = 0"), root)
+    aggregates.demand_per_product(tables, stream())
+    topics.write_to_folder(messages.where("offset % 2 = 1"), root)
+    got = rows_of(aggregates.demand_per_product(tables, stream()))
+    want = accepted_batch(spark, sf001, "orders").groupBy("sysrundate", "product_id", "inventory_source").agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long"))
+    assert_same_rows(got, rows_of(want))
+    assert tables.table("demand").select("load_id").distinct().count() == 2
+
+
+def test_published_files_are_ingested(spark, sf001):
+    got = runs.publish_and_ingest_files(spark, sf001).collect()
+    published = {(r.file_name, r.position): json.loads(r.value) for r in runs.publish_feed_files(spark, sf001).collect()}
+    assert {(r.file_name, r.position) for r in got} == set(published) and len(got) == len(published)
+    for r in got:
+        if r.accepted:
+            own = {k.lower(): v for k, v in published[r.file_name, r.position].items()}
+            assert (None if own.get("order_id") is None else int(own["order_id"])) == r.order_id
+            assert own.get("customer_id") == r.customer_id
+        else:
+            assert (r.sysrundate, r.order_id, r.customer_id) == (None, None, None)
+    assert any(r.accepted for r in got)
+
+
+def test_second_publish_has_offsets_of_its_own(spark, sf001):
+    root, files = fresh_folder(spark, "topics"), landed.source_files(spark, sf001)
+    jobs.publish_feed_files(files, root)
+    jobs.publish_feed_files(files, root)
+    published = spark.read.parquet(root + "/*")
+    assert published.select("topic", "partition", "offset").distinct().count() == published.count()
+
+
+def test_dashboards_read_what_is_stored(spark, sf001):
+    rows = runs.dashboards_from_stored_facts(spark, sf001).collect()
+    dates = [r.sysrundate for r in rows]
+    assert dates == sorted(set(dates)) and dates[0] < dt.date(2026, 2, 1) and dates[-1] == FEED_DAY
+    landed_days = {r.sysrundate: r.Total_Orders for r in reports.daily_orders(spark, sf001).collect()}
+    assert all(r.Total_Orders == landed_days[r.sysrundate] for r in rows if dt.date(2026, 3, 1) <= r.sysrundate < FEED_DAY)
+
+
 def test_resume_lands_each_message_once(spark, sf001):
     rows = runs.resume_ingest_after_stop(spark, sf001).collect()
     assert sorted((r.topic, r.partition, r.offset) for r in rows) == accepted_keys(spark, sf001)
