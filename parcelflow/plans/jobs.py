@@ -117,6 +117,29 @@ def backfill_tables(tables: Tables, files: DataFrame) -> DataFrame:
     return outcomes
 
 
+def check_migrated_facts(tables: Tables, files: DataFrame) -> DataFrame:
+    """Compare the labels and statuses of the history fact dumps with what the cycle rules give.
+
+    Returns records and differing records per run date, stored and expected
+    label; NULL reads as ''. The differing records go to ``facts_review``, with
+    the expected values beside the stored ones.
+    """
+    records = parse_history_files(files).checkpoint(eager=True)
+    outcomes = backfill_outcomes(records).checkpoint(eager=True)
+    stored = loaded_rows(records, outcomes, "masterdata").checkpoint(eager=True)  # converts each record once
+    text = lambda c: F.coalesce(c, F.lit(""))
+    kept = stored.withColumns({f"stored_{c}": text(F.col(c)) for c in facts.STATUS_COLUMNS})
+    judged = facts.classify(kept.withColumns({c: F.lit("") for c in facts.STATUS_COLUMNS}))
+    differs = F.lit(False)
+    for c in facts.STATUS_COLUMNS:
+        differs = differs | (text(F.col(c)) != F.col(f"stored_{c}"))
+    judged = judged.withColumn("differs", differs).withColumnsRenamed({c: f"expected_{c}" for c in facts.STATUS_COLUMNS})
+    judged.where("differs").drop("differs").write.mode("overwrite").saveAsTable(tables.name("facts_review"))
+    return judged.groupBy("sysrundate", F.col("stored_ordercycle_indicator").alias("stored_indicator"),
+                          F.col("expected_ordercycle_indicator").alias("expected_indicator")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if("differs").alias("differing"))
+
+
 # ---------------------------------------------------------------- publish
 
 def feed_file_elements(files: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -91,6 +91,10 @@ def backfill_tables(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.backfill_tables(tables, landed.source_files(spark, folder))
 
 
+def check_migrated_facts(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.check_migrated_facts(Tables.create(spark), landed.source_files(spark, folder))
+
+
 def daily_orders_with_history(spark: SparkSession, folder: str) -> DataFrame:
     """Daily distinct orders over backfilled fact dumps plus the facts built from the landed tables."""
     tables = Tables.create(spark)

@@ -158,6 +158,22 @@ def test_catalogue_csv_matches_brute_force(spark, request, which):
     assert_same_rows(rows_of(runs.load_catalogue_csv(spark, folder)), brute.catalogue_csv_rows(body))
 
 
+def test_migrated_facts_are_compared_with_the_rules(spark):
+    """The fact dump is made up for the test."""
+    import json
+    record = {"sysrundate": "2026-01-05", "order_id": 1, "order_ts": "2026-01-05 10:00:00",
+              "sameday_order_status": "Complete", "sameday_delivery_status": "Delivered",
+              "final_order_status": "Complete", "final_delivery_status": "Delivered",
+              "ordercycle_indicator": "Same Day Delivery Complete"}
+    dump = [record, record, record | {"final_order_status": None}, record | {"ordercycle_indicator": ""},
+            record | {"sysrundate": None, "final_order_status": "", "final_delivery_status": None, "ordercycle_indicator": None}]
+    files = spark.createDataFrame([("history/masterdata/a.json", json.dumps({"masterdata": dump}))], "file_name string, body string")
+    tables, day, same = Tables.create(spark), dt.date(2026, 1, 5), "Same Day Delivery Complete"
+    got = {tuple(r) for r in jobs.check_migrated_facts(tables, files).collect()}
+    assert got == {(day, same, same, 3, 1), (day, "", same, 1, 1), (None, "", "", 1, 0)}
+    assert tables.table("facts_review").count() == 2
+
+
 def test_publish_matches_files(spark, sf001):
     import json
     got = {(r.file_name, r.position): (r.topic, json.loads(r.value))
