@@ -9,9 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-LANDED_TABLES = ("order_log", "delivery_log", "catalogue", "stock_snapshot",
-                 "feed_messages", "source_files")
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One landed table by name."""
