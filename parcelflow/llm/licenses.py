@@ -1,8 +1,9 @@
 """Recognise licences from the sequence of known licence sentences in a text.
 
-A text is cut into sentences and lines, each is normalised and looked up among
-known licence sentences, and the resulting sequence of sentence identifiers is
-matched against ordered rules, the most specific first.
+Known licence sentences are found where a sentence or line begins, compared word
+by word, so that line breaks, indentation and comment marks do not matter. The
+resulting sequence of sentence identifiers is matched against ordered rules, the
+most specific first.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from parcelflow.llm.hashing import grouped, in_small_batches
 
-# Sentences of public licence texts and notices, by identifier. {v} stands for a version.
+# Sentences of public licence texts and notices, by identifier. {v} stands for a version, {name} for any name.
 SENTENCES = {
     "mit-name": ["MIT License", "The MIT License", "The MIT License (MIT)"],
     "mit-notice": ["Released under the MIT License.", "Licensed under the MIT License.", "This project is licensed under the MIT License."],
@@ -30,7 +31,7 @@ SENTENCES = {
     "bsd-grant": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"],
     "bsd-source": ["Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."],
     "bsd-binary": ["Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."],
-    "bsd-endorse": ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."],
+    "bsd-endorse": ["Neither the name of {name} nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."],
     **{f"cc-{kind}-{{v}}": [f"Licensed under CC {kind.upper()} {{v}}.", f"This work is licensed under CC {kind.upper()} {{v}}."] for kind in ("by", "by-sa", "by-nc", "by-nd", "by-nc-sa", "by-nc-nd")},
 }
 VERSIONS = ["1", "1.0", "1.1", "2", "2.0", "2.1", "2.5", "3", "3.0", "4.0"]
@@ -46,42 +47,44 @@ RULES = {
     **{f"CC-{kind.upper()}-{{v}}": [[f"cc-{kind}-{{v}}"]] for kind in ("by", "by-sa", "by-nc", "by-nd", "by-nc-sa", "by-nc-nd")},
 }
 
-SENTENCE_END = re.compile(r"(?<=[.:;!?])\s+|\n\s*\n")
-LINE_END = re.compile(r"\n")
-WORDS = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
-# Every known sentence holds one of these, so other texts and sentences need no lookup.
+WORDS = re.compile(r"\{\w+\}|[a-z0-9]+(?:\.[0-9]+)*")
+VERSION = re.compile(r"[0-9]+(?:\.[0-9]+)*")
+# Every known sentence holds one of these, so other texts need no search.
 MARKS = re.compile(r"licen[cs]e|permission|copyright|warranty|redistribut|\bcc by", re.IGNORECASE)
-
-
-def normalise(sentence: str) -> str:
-    """Lower-case words and version numbers, joined by single spaces."""
-    return " ".join(WORDS.findall(sentence.lower()))
+BREAK = re.compile(r"\n|[.:;!?]\s")
 
 
 def _versions(name: str) -> list[str]:
     return VERSIONS if "{v}" in name else [""]
 
 
-KNOWN = {normalise(s.replace("{v}", v)): name.replace("{v}", v) for name, texts in SENTENCES.items() for v in _versions(name) for s in texts}
+def _pattern(sentence: str) -> str:
+    """The words of a sentence with anything but letters and digits between them."""
+    free = {"{v}": f"(?:{'|'.join(map(re.escape, VERSIONS))})", "{name}": "[a-z0-9](?s:.{0,200}?)"}
+    return "[^a-z0-9]+".join(free.get(word) or re.escape(word) for word in WORDS.findall(sentence.lower()))
+
+
+NAMES = list(SENTENCES)
+# What separates the sentence from the word before it, the sentence (one group for each name), and its closing marks.
+KNOWN = re.compile(
+    r"(?:\A|(?<=[a-z0-9])(?=[^a-z0-9]))([^a-z0-9]*+)(?:"
+    + "|".join(f"({'|'.join(map(_pattern, texts))})" for texts in SENTENCES.values())
+    + r")(?=([^a-z0-9\n]*?)(?:(?<=[.:;!?])\s|\n|\Z))",
+    re.IGNORECASE | re.ASCII,
+)
 ORDERED_RULES = [([i.replace("{v}", v) for i in ids], name.replace("{v}", v)) for name, rules in RULES.items() for v in _versions(name) for ids in rules]
 
 
 def known_sentences(text: str) -> list[tuple[int, int, str]]:
-    """(start, end, identifier) of every known sentence or line, in the order of the text."""
-    found = {}
-    if MARKS.search(text):
-        for cut in (SENTENCE_END, LINE_END):
-            start = 0
-            for end, after in [*((m.start(), m.end()) for m in cut.finditer(text)), (len(text), len(text))]:
-                if MARKS.search(text, start, end) and (name := KNOWN.get(normalise(text[start:end]))):
-                    found[start, end] = name
-                start = after
-    ordered, reach = [], 0
-    for (start, end), name in sorted(found.items()):
-        if start >= reach:  # a sentence that is also a line counts once
-            ordered.append((start, end, name))
-            reach = end
-    return ordered
+    """(start, end, identifier) of every known sentence that begins and ends with a sentence or line, in the order of the text."""
+    found = []
+    for m in KNOWN.finditer(text) if MARKS.search(text) else ():
+        if m.start() == 0 or BREAK.search(m[1]):
+            name = next(name for name, own in zip(NAMES, m.groups()[1:]) if own)
+            if "{v}" in name:
+                name = name.replace("{v}", VERSION.findall(m[0])[-1])
+            found.append((m.end(1), m.end(len(NAMES) + 2), name))
+    return found
 
 
 def match_rules(identifiers: list[str]) -> list[str]:
