@@ -28,8 +28,11 @@ NAMES = re.compile(r"(?ai:passw|secret|token|api_?key)")
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 DIGEST = re.compile(r"(?ai)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|(sha\d+-)?([0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})")
-IDENTIFIER = re.compile(r"[A-Za-z/_=+-]+|[\d/_=+-]+|([A-Za-z]+\d{0,4}[/_=+-]+)+[A-Za-z]*\d{0,4}")
+NUMBERS = re.compile(r"[\d/_=+-]+")
+IDENTIFIER = re.compile(r"[A-Za-z/_=+-]+|([A-Za-z]+\d{0,4}[/_=+-]+)+[A-Za-z]*\d{0,4}")
+PART = re.compile(r"[A-Za-z0-9]+")
 MAX_CHARS_PER_TOKEN = 2.2
+NAME_TOKENS = 2  # a string whose parts have at most so many tokens each is an identifier
 
 # Split pattern that belongs to the byte-level vocabulary.
 TOKEN_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -44,6 +47,19 @@ def load_tokenizer(ranks_path: str):
     return tiktoken.Encoding(os.path.basename(ranks_path), pat_str=TOKEN_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def _is_random(string: str, tokenizer) -> bool:
+    """Whether a string has few characters per token, and not only because it joins words and short names."""
+    tokens = lambda part: len(tokenizer.encode_ordinary(part))
+    if NUMBERS.fullmatch(string) or len(string) > MAX_CHARS_PER_TOKEN * tokens(string):
+        return False
+    if not IDENTIFIER.fullmatch(string):
+        return True
+    # Words in capitals cost more tokens than the same words in small letters.
+    parts = [part.lower() if part.isupper() else part for part in PART.findall(string)]
+    costs = [tokens(part) for part in parts]
+    return max(costs) > NAME_TOKENS and len("".join(parts)) <= MAX_CHARS_PER_TOKEN * sum(costs)
+
+
 def find_secrets(text: str, tokenizer) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, ordered by start and then by kind; end is exclusive."""
     found = []
@@ -52,9 +68,9 @@ def find_secrets(text: str, tokenizer) -> list[tuple[str, int, int]]:
             found += [(kind, *m.span()) for m in pattern.finditer(text) if len(m[group]) >= least]
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
-        if DIGEST.fullmatch(m[0]) or IDENTIFIER.fullmatch(m[0]) or any(s < end and start < e for _, s, e in found):
+        if DIGEST.fullmatch(m[0]) or any(s < end and start < e for _, s, e in found):
             continue
-        if len(m[0]) <= MAX_CHARS_PER_TOKEN * len(tokenizer.encode_ordinary(m[0])):
+        if _is_random(m[0], tokenizer):
             found.append(("random", start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
