@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelflow.llm.hashing import grouped, in_small_batches
@@ -133,23 +133,45 @@ def train(texts: list[str], labels: list[str], steps: int = 500, batch: int = 25
     return network
 
 
+def _quota(counts: list[int]) -> int:
+    """The most texts a language may give so that all together stay within SAMPLE_TEXTS; at least one."""
+    left = SAMPLE_TEXTS
+    for place, count in enumerate(sorted(counts)):
+        quota = left // (len(counts) - place)
+        if count > quota:
+            return max(quota, 1)
+        left -= count
+    return max(counts)
+
+
 def fit(labelled: DataFrame) -> dict | None:
-    """Train on a sample of rows with text and lang: the SAMPLE_TEXTS with the lowest hashes.
+    """Train on a sample of rows with text and lang: the lowest hashes of each language.
 
-    The number of labelled rows sets how low a hash must be to be looked at, so
-    tasks send the driver a few samples' worth of texts however many they are.
-    None when no row has both.
+    Languages share SAMPLE_TEXTS evenly, and what small ones leave goes to the
+    others, so every language is in the sample however rare it is. The number of
+    its rows sets how low a hash must be to be looked at, so tasks pass on
+    a few samples' worth of texts however many they are. None when no row has both.
     """
-    labelled = labelled.where("lang is not null")
-    lowest, share = -(1 << 63), min(1.0, 4 * SAMPLE_TEXTS / max(labelled.count(), 1))
-    highest = min(lowest + int(share * 2**64), (1 << 63) - 1)
     start = F.substring("text", 1, SAMPLE_BYTES // 2)  # at most SAMPLE_BYTES bytes in most alphabets
+    texts = (
+        labelled.where("lang is not null").where("text rlike '[\\\\p{L}]'")
+        .select("lang", start.alias("text"), F.xxhash64("doc_id", start).alias("h"))
+    )
+    languages = texts.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"), F.min("h").alias("lowest")).collect()
+    if not languages:
+        return None
+    quota = _quota([x.rows for x in languages])
+    lowest, highest = -(1 << 63), (1 << 63) - 1
+    limits = [(x.lang, max(x.lowest, min(lowest + int(min(1.0, 4 * quota / x.rows) * 2**64), highest))) for x in languages]
+    limits = labelled.sparkSession.createDataFrame(limits, "lang string, highest long")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("h", "text"))
     rows = (
-        labelled.where(F.xxhash64("doc_id") <= highest).where("text rlike '[\\\\p{L}]'")
-        .select(F.xxhash64("doc_id").alias("h"), start.alias("text"), "lang")
-        .orderBy("h", "text", "lang").limit(SAMPLE_TEXTS).collect()
+        texts.join(F.broadcast(limits), "lang").where("h <= highest")
+        .withColumn("place", place).where(F.col("place") <= quota)
+        .select("h", "text", "lang").collect()
     )
-    return train([r.text for r in rows], [r.lang for r in rows]) if rows else None
+    rows.sort()
+    return train([r.text for r in rows], [r.lang for r in rows])
 
 
 def document_probabilities(network: dict, texts: list[bytes]) -> np.ndarray:
