@@ -9,7 +9,7 @@ hash form a chain and stay apart, because texts are compared byte for byte.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelflow.session import fresh_folder
@@ -81,22 +81,34 @@ def build_index(spark: SparkSession, docs: DataFrame, capacity: int = BUCKET_CAP
     return spark.read.parquet(f"{folder}/index")
 
 
+def _text_sha256() -> F.Column:
+    return F.sha2(F.coalesce("text", F.lit("")), 256)
+
+
 def exact_copies(spark: SparkSession, docs: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
     """The fate of every row: doc_id, keep_id, group_size, kept, text_sha256.
 
-    Of equal texts the row with the largest doc_id stays. Rows that repeat a
-    doc_id and text share one fate. A row without doc_id stays only if no copy
-    has one. An empty table gives no rows; other columns are ignored.
+    Of equal texts exactly one row stays: one with the largest doc_id, also if
+    rows repeat it, and one without doc_id if no copy has any. An empty table
+    gives no rows; other columns are ignored.
     """
     index = build_index(spark, docs, capacity)
-    rows = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
-    return rows.join(index, "text_sha256").select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
-    )
+    repeat = F.row_number().over(Window.partitionBy("text_sha256", "doc_id").orderBy("text_sha256"))
+    rows = docs.select("doc_id", _text_sha256().alias("text_sha256")).withColumn("repeat", repeat)
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("repeat") == 1)
+    return rows.join(index, "text_sha256").select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
-    """The input rows that exact_copies keeps, with all their columns."""
-    kept = build_index(spark, docs, capacity).select("text_sha256", "keep_id").hint("shuffle_hash")
-    same = (F.sha2(F.coalesce(docs["text"], F.lit("")), 256) == kept["text_sha256"]) & docs["doc_id"].eqNullSafe(kept["keep_id"])
-    return docs.join(kept, same, "left_semi")
+    """One input row of each text, with all its columns: one that exact_copies keeps.
+
+    Rows without doc_id fold inside each scan task before they move, so a text
+    that many of them share adds one row per task.
+    """
+    kept = build_index(spark, docs, capacity).select(F.col("text_sha256").alias("_text_sha256"), F.col("keep_id").alias("_doc_id"))
+    rows = docs.withColumns({"_text_sha256": _text_sha256(), "_doc_id": F.col("doc_id")})
+    key = ["_text_sha256", "_doc_id"]
+    named = rows.where("_doc_id is not null").join(kept.hint("shuffle_hash"), key, "left_semi").dropDuplicates(key)
+    unnamed = rows.where("_doc_id is null").dropDuplicates(key[:1])
+    unnamed = unnamed.join(kept.where("_doc_id is null").hint("shuffle_hash"), key[:1], "left_semi")
+    return named.unionByName(unnamed).select(docs.columns)
