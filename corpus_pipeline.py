@@ -31,8 +31,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document at least once, those of small sources up to twice."""
-    return mixing.mix_sources(docs).select(docs.columns)
+    """Every document at least once, those of small sources up to twice, in the order of the block permutations."""
+    return mixing.mix_sources(docs).orderBy("pass_no", "block_rank", "doc_id").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
