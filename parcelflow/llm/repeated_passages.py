@@ -1,12 +1,9 @@
-"""Find passages that occur more than once in a corpus by relative Lempel-Ziv parsing.
-
-The reference is the corpus itself, cut into blocks: a block is the range of
-window hashes that one task indexes. Every document is factored greedily
-against all blocks: from a word whose window occurs elsewhere, the factor is
-copied from the earliest such place for as long as both texts go on alike, and
-the next factor starts where they part. A factor is at least one window long, so
-its words are a duplicate span; the windows that cross the end of a factor are
-looked up again, each by itself.
+"""Find passages that occur more than once in a corpus by the hashes of their word windows.
+
+Every window of WINDOW words is hashed and meets its equals in a block, the
+range of windows that one task indexes. A window found elsewhere is a copy of the
+earliest such place; neighbouring copies whose sources go on alike are joined into
+a factor. A factor is at least one window long, so its words are a duplicate span.
 
 Windows are dealt to blocks by the smallest hash among the short word runs they
 contain. Equal windows share it, and so do neighbouring windows, which therefore
