@@ -8,8 +8,8 @@ a factor. A factor is at least one window long, so its words are a duplicate spa
 Windows are dealt to blocks by the smallest hash among the short word runs they
 contain. Equal windows share it, and so do neighbouring windows, which therefore
 travel together in runs. A window that repeats inside one scan task is settled
-there and sent once, so a passage found in a third of all documents adds one
-entry per task to its block.
+there and sent once, so windows inside a frequent passage add one entry per task
+to their block. Windows across its edges differ from copy to copy and are all sent.
 """
 
 from __future__ import annotations
