@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.llm import (
-    exact_copies, language, licenses, mixing, near_copies, pieces, quality, repeated_passages, secret_scan, web_archives,
+    exact_copies, language, licenses, mixing, near_copies, periodic_runs, pieces, quality, repeated_passages,
+    secret_scan, suffix_tree, web_archives,
 )
 
 HELD_OUT = "crc32(cast(doc_id as string)) % 4 = 2"
@@ -88,3 +89,22 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of similar documents that every document belongs to."""
     return near_copies.near_copies(spark, _documents(spark, folder))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, learned from nine tenths of them."""
+    held_out = F.expr("crc32(cast(doc_id as string)) % 10 = 0")
+    scored = suffix_tree.score_texts(spark, _documents(spark, folder).select("doc_id", "text", (~held_out).alias("train")))
+    return scored.select("doc_id", (~F.col("train")).alias("held_out"), *scored.columns[2:])
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of every document (ties: first start, then period), and digests of all runs and of what is left."""
+    found = periodic_runs.collapse_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.col2")).alias("start"), F.col("longest.length").alias("length"), (-F.col("longest.col3")).alias("period"),
+        F.expr("1000 * longest.length div -longest.col3").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
