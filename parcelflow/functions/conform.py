@@ -11,7 +11,7 @@ case; each present value must convert to its column type:
 JSON ``null`` and a missing key give NULL. The same rules serve the topic
 ingest (strict: unknown keys reject, ``""`` is kept in text and fails other
 types) and the history backfill (lenient: unknown keys are ignored, ``""``
-becomes NULL first). Everything is a built-in column expression, so a batch
+becomes NULL first). Restoring a dump is strict but for ``""`` and takes text of any length. Everything is a built-in column expression, so a batch
 or a micro-batch is conformed without leaving the JVM.
 """
 
@@ -40,10 +40,12 @@ class Rules:
     """How strictly records are conformed."""
     reject_unknown_keys: bool
     empty_as_null: bool
+    limit_text: bool = True
 
 
 STREAM_RULES = Rules(reject_unknown_keys=True, empty_as_null=False)
 BACKFILL_RULES = Rules(reject_unknown_keys=False, empty_as_null=True)
+RESTORE_RULES = Rules(reject_unknown_keys=True, empty_as_null=True, limit_text=False)
 
 
 def convert(raw: Column, field: T.StructField) -> tuple[Column, Column]:
@@ -102,6 +104,8 @@ def conform_json(df: DataFrame, text: str, schema: T.StructType, rules: Rules) -
     staged = {}
     for i, field in enumerate(schema.fields):
         val, ok = convert(F.col(f"_raw{i}"), field)
+        if isinstance(field.dataType, T.StringType) and not rules.limit_text:
+            ok = F.lit(True)
         staged[f"_val{i}"], staged[f"_ok{i}"] = val, ok
     out = out.withColumns(staged)
 

@@ -13,19 +13,22 @@ import datetime as dt
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from parcelflow import schemas
-from parcelflow.functions.conform import BACKFILL_RULES, conform_json
-from parcelflow.operators import dashboards, facts, inventory
+from parcelflow.functions.conform import BACKFILL_RULES, RESTORE_RULES, conform_json, is_strict_json
+from parcelflow.operators import customers, dashboards, facts, history, inventory
 from parcelflow.plans.tables import Tables
 from parcelflow.sources import files as landing
 from parcelflow.sources import topics
-from parcelflow.streaming.ingest import ingest_again
+from parcelflow.sources.json_arrays import read_json_arrays
+from parcelflow.streaming.ingest import conform_messages, land_batch
 
 log = logging.getLogger(__name__)
 
+FIRST_DAY = "date'0001-01-01'"
+
 
 # ---------------------------------------------------------------- seed and catalogue
 
@@ -44,6 +47,16 @@ def seed_inventory(tables: Tables, documents: DataFrame) -> dict[str, int]:
     return counts
 
 
+def seed_inventory_from_dump(tables: Tables, path: str) -> dict[str, int]:
+    """Seed the inventory from a file dump of product documents, one JSON object on each line.
+
+    Lines that are no documents go to ``document_rejects`` with their reason.
+    """
+    documents = inventory.parse_documents(tables.spark.read.text(path))
+    documents.where("problem is not null").select("value", "problem").write.mode("overwrite").saveAsTable(tables.name("document_rejects"))
+    return seed_inventory(tables, documents.where("problem is null"))
+
+
 def replace_documents(tables: Tables, documents: DataFrame) -> int:
     """Empty the product document collection, then write one document per row; returns the count.
 
@@ -117,6 +130,21 @@ def backfill_tables(tables: Tables, files: DataFrame) -> DataFrame:
     return outcomes
 
 
+def restore_orders(tables: Tables, path: str) -> int:
+    """Append the orders of dump files, each one JSON array of any size, to the orders table; returns the rows.
+
+    Many tasks share the reading of a file. A file that is not one valid array of
+    order records loads nothing and is kept in ``file_rejects``.
+    """
+    elements, files = read_json_arrays(tables.spark, path)
+    rows = conform_json(elements, "record", schemas.ORDERS, RESTORE_RULES).checkpoint()
+    failed = rows.where("not accepted").select("file").distinct()
+    good = files.where("valid").join(failed, "file", "left_anti").select("file").checkpoint()
+    tables.append(files.join(good, "file", "left_anti").select(
+        F.col("file").alias("file_name"), F.lit("orders").alias("target_table"), F.lit("failed").alias("outcome")), "file_rejects")
+    return tables.append(rows.join(good, "file", "left_semi"), "orders")
+
+
 def check_migrated_facts(tables: Tables, files: DataFrame) -> DataFrame:
     """Compare the labels and statuses of the history fact dumps with what the cycle rules give.
 
@@ -151,17 +179,25 @@ def feed_file_elements(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     topic = (F.when(F.col("file_name").startswith("history/orders/"), F.lit("orders_topic"))
              .when(F.col("file_name").startswith("history/delivery/"), F.lit("delivery_topic")))
-    parsed = (files.select("file_name", topic.alias("topic"),
-                           F.from_json(F.col("body"), "array<variant>").alias("elements"))
+    body = F.col("body")
+    parsed = (files.select("file_name", topic.alias("topic"), feed_file_date(F.col("file_name")).alias("run_date"),
+                           F.when(is_strict_json(body), F.try_parse_json(body).try_cast("array<variant>")).alias("elements"))
               .where(F.col("topic").isNotNull()))
     skipped = parsed.where(F.col("elements").isNull()).select("file_name", "topic")
-    elements = parsed.select("topic", "file_name",
-                             F.posexplode("elements").alias("position", "element"))
+    # Messages of one date stand together, so that its offsets are a range of their own.
+    elements = (parsed.repartitionByRange("run_date", "file_name").sortWithinPartitions("run_date", "file_name")
+                .select("topic", "file_name", F.posexplode("elements").alias("position", "element")))
     messages = elements.select("topic", "file_name", F.col("position").cast("int").alias("position"),
                                F.coalesce(F.to_json("element"), F.lit("null")).alias("value"))
     return messages, skipped
 
 
+def report_skipped_files(tables: Tables, skipped: DataFrame) -> int:
+    """Keep files that could not be published in ``file_rejects``."""
+    return tables.append(skipped.select("file_name", F.col("topic").alias("target_table"), F.lit("skipped").alias("outcome")),
+                         "file_rejects")
+
+
 def publish_feed_files(files: DataFrame, topic_root: str) -> tuple[dict[str, int], DataFrame]:
     """Publish the day files' elements to their topic folders, keyless and unvalidated.
 
@@ -215,6 +251,34 @@ def reset_run_date(tables: Tables, run_date: dt.date) -> None:
     tables.truncate("inventory")
 
 
+def add_late_rows(tables: Tables, orders: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Store orders and deliveries that arrived late, and bring the stored facts up to date.
+
+    Only facts of the orders that got new rows are built again, and only their run dates are
+    rewritten. Returns the fact rows of each of these dates.
+    """
+    keys = facts.JOIN_KEYS
+    late = orders.select(*keys).unionByName(delivery.select(*keys)).where(
+        " and ".join(f"{k} is not null" for k in keys)).distinct().checkpoint()
+    dates = [r[0] for r in late.select("sysrundate").distinct().collect()]
+    tables.append(orders, "orders")
+    tables.append(delivery, "delivery")
+    of_dates = F.col("sysrundate").isin(dates)
+    stored_orders, stored_delivery = (tables.table(t).where(of_dates).join(late, keys, "left_semi") for t in ("orders", "delivery"))
+    kept = tables.table("masterdata").where(of_dates).join(late, keys, "left_anti")
+    rows = kept.unionByName(facts.build_facts(stored_orders, stored_delivery)).checkpoint()
+    tables.replace_run_dates(rows, "masterdata")
+    return rows.groupBy("sysrundate").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def clean_order_history(tables: Tables, orders: DataFrame) -> DataFrame:
+    """Write the cleaned orders by run date, and rows without run date or order id, as they landed, to a quarantine."""
+    orders.where(history.UNUSABLE).write.mode("overwrite").saveAsTable(tables.name("orders_quarantine"))
+    (history.clean_orders(orders).hint("rebalance", "sysrundate").write.mode("overwrite").partitionBy("sysrundate")
+     .saveAsTable(tables.name("orders_clean")))
+    return tables.table("orders_clean")
+
+
 # ---------------------------------------------------------------- dashboards
 
 def refresh_dashboards(tables: Tables) -> dict[str, DataFrame]:
@@ -237,32 +301,163 @@ def refresh_dashboards(tables: Tables) -> dict[str, DataFrame]:
 
 # ---------------------------------------------------------------- daily run
 
+def run_offsets(tables: Tables, read_topic: Callable[[str], DataFrame], run_date: dt.date) -> list[Row]:
+    """The messages of a run date, as (topic, partition, first_offset, last_offset), from the ledger of runs.
+
+    A date that has not run yet takes all messages after those of earlier
+    runs, and the ledger keeps that choice, so a rerun reads the same ones.
+    """
+    ledger = tables.table("run_offsets")
+    own = ledger.where(F.col("sysrundate") == F.lit(run_date)).drop("sysrundate").collect()
+    if own:
+        return own
+    taken = ledger.groupBy("topic", "partition").agg(F.max("last_offset").alias("last")).collect()
+    found = []
+    for topic in schemas.TOPICS.values():
+        known = [r for r in taken if r.topic == topic]
+        new = ~F.col("partition").isin([r.partition for r in known]) if known else F.lit(True)
+        for r in known:
+            new = new | ((F.col("partition") == r.partition) & (F.col("offset") > r.last))
+        found.append(read_topic(topic).where((F.col("topic") == topic) & new).groupBy("topic", "partition").agg(
+            F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")))
+    rows = found[0].unionByName(found[1]).collect()
+    save_run_offsets(tables, tables.spark.createDataFrame(
+        [(*r, run_date) for r in rows], tables.table("run_offsets").schema))
+    return rows
+
+
+def save_run_offsets(tables: Tables, ranges: DataFrame) -> None:
+    """Write which messages belong to the run dates of ``ranges``, in place of what the ledger said."""
+    tables.replace_run_dates(ranges, "run_offsets")
+
+
+def land_run(tables: Tables, read_topic: Callable[[str], DataFrame], run_date: dt.date) -> dict[str, int]:
+    """Land the messages of one run date in place of those that an earlier run of it landed; returns row counts.
+
+    Each run date is one load. Loads of runs count down from zero, those of streams up.
+    """
+    load_id, counts = -run_date.toordinal(), {}
+    ranges = run_offsets(tables, read_topic, run_date)
+    for feed, topic in schemas.TOPICS.items():
+        own = F.lit(False)
+        for r in ranges:
+            if r.topic == topic:
+                own = own | ((F.col("partition") == r.partition) & F.col("offset").between(r.first_offset, r.last_offset))
+        tables.drop_load(feed, load_id)
+        own_messages = read_topic(topic).where((F.col("topic") == topic) & own)
+        counts[f"{feed}_landed"], counts[f"{feed}_rejected"] = land_batch(tables, feed, own_messages, load_id)
+    return counts
+
+
 def daily_run(tables: Tables, documents: DataFrame, read_topic: Callable[[str], DataFrame],
               run_date: dt.date) -> dict[str, int]:
-    """One day end to end: reset, seed, ingest both topics, facts, stock, classification.
+    """One day end to end: reset, ingest both topics, classified facts, seeded inventory with the day's demand.
 
-    ``read_topic`` gives the stream of a topic by name, e.g.
-    ``lambda t: topics.read_kafka_stream(spark, servers, t)`` or a topic folder reader.
+    ``read_topic`` gives the messages of a topic by name, e.g. :func:`parcelflow.sources.topics.read_folder`.
 
-    The reset removes only the run date. The ingest then reads both topics from
-    their first message and lands what is missing: a rerun lands the same rows,
-    and rows of earlier days stay, also when the broker no longer holds their
-    messages. A failing stage raises.
+    A run reads only its own messages (:func:`run_offsets`), so a day costs
+    the same after a month as after a year. The reset removes only the run date;
+    a rerun lands the same messages again, and rows of earlier days stay, also
+    when the broker no longer holds their messages. A failing stage raises.
     The day's fact rows are joined and classified in one projection and
     written once (the cycle rules only read columns the join produced).
     """
-    counts: dict[str, int] = {}
     reset_run_date(tables, run_date)
-    counts.update({f"seed_{k}": v for k, v in seed_inventory(tables, documents).items()})
-    for feed in ("orders", "delivery"):
-        first = ingest_again(tables, feed, read_topic(schemas.TOPICS[feed]))
-        counts[f"{feed}_landed"] = tables.table(f"{feed}_feed").where(F.col("load_id") >= first).count()
-        counts[f"{feed}_rejected"] = tables.table(f"{feed}_rejects").where(F.col("load_id") >= first).count()
+    counts = land_run(tables, read_topic, run_date)
     orders, delivery = tables.table("orders_all"), tables.table("delivery_all")
-    day = facts.build_facts(orders, delivery, run_date)
+    classified = Observation(f"classified_{run_date}")
+    day = facts.build_facts(orders, delivery, run_date).observe(
+        classified, F.count_if(F.col("ordercycle_indicator") != "").alias("rows"))
     counts["facts_inserted"] = tables.replace_run_date(day, "masterdata", run_date)
-    counts["inventory_updated"] = update_inventory_stock(tables, orders, run_date)
-    counts["facts_classified"] = tables.table("masterdata").where(
-        (F.col("sysrundate") == F.lit(run_date)) & (F.col("ordercycle_indicator") != "")).count()
+    counts["facts_classified"] = int(classified.get["rows"])
+    # Every run starts from the documents' stock, so seeding and the day's demand are one write.
+    seeds = inventory.seed_rows(documents)
+    counts["inventory_rejected"] = tables.append(seeds.where("NOT accepted"), "inventory_rejects")
+    counts["inventory_updated"] = tables.overwrite(inventory.update_stock(seeds.where("accepted"), orders, run_date), "inventory")
     log.info("daily_run %s %s", run_date, counts)
     return counts
+
+
+def feed_file_date(file_name: Column) -> Column:
+    """The real date that names a day file's folder under history/orders/ or history/delivery/, else NULL."""
+    return F.regexp_extract(file_name, r"^history/(?:orders|delivery)/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1).try_cast("date")
+
+
+def land_runs(tables: Tables, messages: DataFrame, run_dates: list[dt.date]) -> None:
+    """Land messages of several run dates (column ``run_date``) at once, in place of what earlier runs of them landed.
+
+    A run resets its date, so a row dated after its own run goes when that date runs too.
+    """
+    marked = messages.withColumn("load_id", run_load(F.col("run_date")))
+    for feed, topic in schemas.TOPICS.items():
+        for run_date in run_dates:
+            tables.drop_load(feed, -run_date.toordinal())
+        conformed = conform_messages(marked.where(F.col("topic") == topic), feed).checkpoint(eager=True)
+        removed = F.col("sysrundate").isin(run_dates) & (F.col("sysrundate") > F.col("run_date"))
+        tables.replace_run_dates(conformed.where(F.col("accepted") & ~F.coalesce(removed, F.lit(False))), f"{feed}_feed", ("load_id", "sysrundate"))
+        tables.replace_run_dates(conformed.where("NOT accepted"), f"{feed}_rejects", ("load_id",))
+
+
+def run_load(run_date: Column) -> Column:
+    """The load that holds what the run of a date landed."""
+    return -(F.datediff(run_date, F.expr(FIRST_DAY)) + 1).cast("bigint")
+
+
+def catch_up_daily_runs(tables: Tables, files: DataFrame, documents: DataFrame, topic_root: str) -> DataFrame:
+    """Do what the daily job would do for every run date that has day files, oldest first.
+
+    All dates go through one plan for each step, instead of one job after the other: their
+    files are published, landed, and built into facts together. The ledger keeps which messages
+    belong to which date, so each date can be run again on its own. The inventory is left with the
+    last date's demand. Running the job again publishes the files again and replaces what each
+    date landed. Returns row counts by date and stage, which the ``run_counts`` table keeps.
+    """
+    spark = tables.spark
+    dated = files.where(feed_file_date(F.col("file_name")).isNotNull())
+    run_dates = [r[0] for r in dated.select(feed_file_date(F.col("file_name"))).distinct().orderBy(1).collect()]
+    first = topics.next_offset(spark, topic_root)
+    _, skipped = publish_feed_files(dated, topic_root)
+    report_skipped_files(tables, skipped)
+    published = (spark.read.schema(f"{topics.MESSAGE_SCHEMA}, source_file STRING").parquet(f"{topic_root}/*")
+                 .where(F.col("offset") >= first).withColumn("run_date", feed_file_date(F.col("source_file"))))
+    ranges = published.groupBy("topic", "partition", F.col("run_date").alias("sysrundate")).agg(
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"))
+    # A date without messages, such as one with empty files only, gets an empty range.
+    without = spark.createDataFrame([(t, 0, 0, -1, d) for d in run_dates for t in schemas.TOPICS.values()],
+                                    tables.table("run_offsets").schema)
+    save_run_offsets(tables, ranges.unionByName(without))
+
+    for run_date in run_dates:
+        reset_run_date(tables, run_date)
+    land_runs(tables, published, run_dates)
+    own = (F.col("load_id") == run_load(F.col("sysrundate"))) & F.col("sysrundate").isin(run_dates)
+    orders, delivery = (tables.table(f"{feed}_feed").where(own) for feed in ("orders", "delivery"))
+    tables.replace_run_dates(facts.build_facts(orders, delivery), "masterdata")
+    if run_dates:
+        seeds = inventory.seed_rows(documents)
+        tables.append(seeds.where("NOT accepted"), "inventory_rejects")
+        tables.overwrite(inventory.update_stock(seeds.where("accepted"), orders, run_dates[-1]), "inventory")
+
+    load_date = F.date_add(F.expr(FIRST_DAY), (-F.col("load_id") - 1).cast("int"))
+    counts = tables.table("masterdata").where(F.col("sysrundate").isin(run_dates)).groupBy("sysrundate").agg(
+        F.lit("facts_inserted").alias("stage"), F.count(F.lit(1)).alias("row_count"))
+    for feed in schemas.TOPICS:
+        for table, stage in ((f"{feed}_feed", f"{feed}_landed"), (f"{feed}_rejects", f"{feed}_rejected")):
+            counts = counts.unionByName(tables.table(table).where("load_id < 0").groupBy(load_date.alias("sysrundate")).agg(
+                F.lit(stage).alias("stage"), F.count(F.lit(1)).alias("row_count")))
+    counts.coalesce(1).write.mode("overwrite").saveAsTable(tables.name("run_counts"))
+    return tables.table("run_counts")
+
+
+# ---------------------------------------------------------------- rolling summaries
+
+def rolling_distinct_customers(tables: Tables, orders: DataFrame) -> DataFrame:
+    """Estimated distinct customers of the last 7 and 28 days, for every run date.
+
+    Each run date's sketch is stored once in ``customer_sketches``. Later runs
+    read the orders of new run dates only, and earlier estimates stay as they are.
+    """
+    known = [r[0] for r in tables.table("customer_sketches").select("sysrundate").distinct().collect()]
+    new = orders.where(~F.col("sysrundate").isin(known)) if known else orders
+    tables.replace_run_dates(customers.customer_sketches(new), "customer_sketches")
+    return customers.rolling_customers(tables.table("customer_sketches"))

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelflow.operators import dashboards, facts, inventory
-from parcelflow.operators import baskets, models, sketches, zones
+from parcelflow.operators import baskets, customers, models, positions, sketches, zones
 from parcelflow.operators import reports as ops
 from parcelflow.sources import landed
 
@@ -223,3 +223,19 @@ def open_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_cycle_length(spark: SparkSession, folder: str) -> DataFrame:
     return ops.order_cycle_length(landed_facts(spark, folder))
+
+
+def delivery_distance_from_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    return positions.delivery_distance(landed_facts(spark, folder), landed.read_table(spark, folder, "warehouses"))
+
+
+def courier_position_at_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    return positions.position_at_delivery(landed.delivery_log(spark, folder))
+
+
+def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.value_scores(landed.order_log(spark, folder))
+
+
+def stock_runout_time(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.stock_runout(landed.stock_snapshot(spark, folder), landed.order_log(spark, folder))

@@ -106,8 +106,9 @@ def daily_orders_with_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_feed_files(spark: SparkSession, folder: str) -> DataFrame:
-    root = fresh_folder(spark, "topics")
-    jobs.publish_feed_files(landed.source_files(spark, folder), root)
+    tables, root = Tables.create(spark), fresh_folder(spark, "topics")
+    _, skipped = jobs.publish_feed_files(landed.source_files(spark, folder), root)
+    jobs.report_skipped_files(tables, skipped)
     published = spark.read.parquet(*[topics.topic_path(root, t) for t in schemas.TOPICS.values()])
     return published.select("topic", F.col("source_file").alias("file_name"),
                             F.col("source_position").alias("position"), "value")
@@ -117,8 +118,7 @@ def publish_and_ingest_files(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the day files, consume those messages, and tell for each what became of it."""
     tables, root = Tables.create(spark), fresh_folder(spark, "topics")
     _, skipped = jobs.publish_feed_files(landed.source_files(spark, folder), root)
-    tables.append(skipped.select("file_name", F.col("topic").alias("target_table"), F.lit("skipped").alias("outcome")),
-                  "file_rejects")
+    jobs.report_skipped_files(tables, skipped)
     parts = []
     for feed, topic in schemas.TOPICS.items():
         ingest(tables, feed, topics.read_folder_stream(spark, root, topic))
@@ -143,7 +143,7 @@ def dashboards_from_stored_facts(spark: SparkSession, folder: str, run_date: dt.
     tables.append(facts.build_facts(orders, delivery), "masterdata")
     root = _feed_topics(spark, folder)
     jobs.daily_run(tables, landed.catalogue(spark, folder),
-                   lambda topic: topics.read_folder_stream(spark, root, topic), run_date)
+                   lambda topic: topics.read_folder(spark, root, topic), run_date)
     shown = jobs.refresh_dashboards(tables)
     return (shown["daily_orders"].join(shown["daily_avg_cart_value"], "sysrundate", "left")
             .join(shown["daily_avg_delivery_time"], "sysrundate", "left").orderBy("sysrundate"))
@@ -176,10 +176,17 @@ def daily_run(spark: SparkSession, folder: str, run_date: dt.date = FEED_RUN_DAT
     tables = Tables.create(spark)
     root = _feed_topics(spark, folder)
     jobs.daily_run(tables, landed.catalogue(spark, folder),
-                   lambda topic: topics.read_folder_stream(spark, root, topic), run_date)
+                   lambda topic: topics.read_folder(spark, root, topic), run_date)
     return fact_rows(tables, run_date)
 
 
+def catch_up_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every missed day of the landing folder, oldest first; returns the stored fact rows."""
+    tables = Tables.create(spark)
+    jobs.catch_up_daily_runs(tables, landed.source_files(spark, folder), landed.catalogue(spark, folder), fresh_folder(spark, "topics"))
+    return tables.table("masterdata").select(*[f.name for f in schemas.MASTERDATA.fields])
+
+
 def _ingest_one(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     tables = Tables.create(spark)
     root = _feed_topics(spark, folder)
@@ -294,3 +301,12 @@ def stream_courier_sessions(spark: SparkSession, folder: str) -> DataFrame:
     from parcelflow.streaming import aggregates
     tables, stream = _topic_streams(spark, folder)
     return aggregates.courier_sessions(tables, stream("delivery"))
+
+
+def rolling_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.rolling_distinct_customers(Tables.create(spark), landed.order_log(spark, folder))
+
+
+def clean_order_history(spark: SparkSession, folder: str) -> DataFrame:
+    cleaned = jobs.clean_order_history(Tables.create(spark), landed.order_log(spark, folder))
+    return cleaned.select(*[f.name for f in schemas.ORDERS.fields], "copies")

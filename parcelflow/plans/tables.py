@@ -13,6 +13,8 @@
   dropping the table drops its position, and a recreated table starts over.
 - ``orders_all`` / ``delivery_all`` are views: history rows plus feed rows,
   in the nine table columns. Readers use these.
+- ``run_offsets`` is the ledger of daily runs: which messages belong to which run date.
+- ``customer_sketches`` holds one summary of the customers of each run date.
 - ``*_rejects`` keep quarantined records with their reason.
 - ``catalogue_documents`` is the offline product document collection.
 """
@@ -32,6 +34,7 @@ from parcelflow.session import fresh_folder
 
 LINEAGE = "topic STRING, partition INT, offset BIGINT"
 REJECT_COLUMNS = "topic STRING, partition INT, offset BIGINT, msg_ts TIMESTAMP_NTZ, value STRING, reject_reason STRING"
+RUN_OFFSET_COLUMNS = "topic STRING, partition INT, first_offset BIGINT, last_offset BIGINT, sysrundate DATE"
 FILE_REJECT_COLUMNS = "file_name STRING, target_table STRING, outcome STRING"
 HISTORY_TABLES = ("orders", "delivery", "masterdata")
 FEEDS = ("orders", "delivery")
@@ -69,6 +72,8 @@ class Tables:
         tables._create("catalogue_documents", ddl(schemas.CATALOGUE).replace("`stock_level` INT", "`stock_level` BIGINT"))
         for feed in FEEDS:
             tables.create_feed(feed)
+        tables._create("run_offsets", RUN_OFFSET_COLUMNS, "sysrundate")
+        tables._create("customer_sketches", "customers BINARY, sysrundate DATE", "sysrundate")
         return tables
 
     def name(self, table: str) -> str:
@@ -106,18 +111,19 @@ class Tables:
     def feed_position(self, feed: str) -> str:
         return self.position(f"{feed}_feed")
 
-    def write_batch(self, df: DataFrame, table: str, load_id: int) -> None:
-        """Replace micro-batch ``load_id`` of a feed or rejects table (idempotent on replay)."""
+    def write_batch(self, df: DataFrame, table: str, load_id: int) -> int:
+        """Replace micro-batch ``load_id`` of a feed or rejects table (idempotent on replay); returns rows written."""
         target = self.table(table)
         cols = [c for c in target.columns if c != "load_id"]
         view = f"batch_{uuid.uuid4().hex[:12]}"
         # A micro-batch belongs to the streaming query's own session; its view lives there.
-        session = df.sparkSession
-        df.select(*cols).createOrReplaceTempView(view)
+        session, obs = df.sparkSession, Observation(view)
+        df.select(*cols).observe(obs, F.count(F.lit(1)).alias("rows")).createOrReplaceTempView(view)
         dates = ", sysrundate" if table in [f"{feed}_feed" for feed in FEEDS] else ""
         session.sql(f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (load_id = {int(load_id)}{dates}) "
                     f"SELECT * FROM {view}")
         session.catalog.dropTempView(view)
+        return int(obs.get["rows"])
 
     # ---------------------------------------------------------------- history tables
 
@@ -152,11 +158,11 @@ class Tables:
         self.spark.catalog.dropTempView(view)
         return int(obs.get["rows"])
 
-    def replace_run_dates(self, df: DataFrame, table: str) -> int:
-        """Replace every run date present in ``df`` (dynamic partition overwrite); others stay."""
+    def replace_run_dates(self, df: DataFrame, table: str, parts: tuple[str, ...] = ("sysrundate",)) -> int:
+        """Replace every run date, or other partition, present in ``df`` (dynamic partition overwrite); others stay."""
         obs = Observation(f"replace_all_{uuid.uuid4().hex[:8]}")
         cols = self.table(table).columns
-        rows = df.select(*cols).hint("rebalance", "sysrundate").observe(obs, F.count(F.lit(1)).alias("rows"))
+        rows = df.select(*cols).hint("rebalance", *parts).observe(obs, F.count(F.lit(1)).alias("rows"))
         (rows.write.option("partitionOverwriteMode", "dynamic")
          .insertInto(self.name(table), overwrite=True))
         return int(obs.get["rows"])
@@ -168,17 +174,20 @@ class Tables:
 
     def drop_landed_date(self, feed: str, run_date: dt.date) -> None:
         """Delete one run date from the rows that a feed's ingest landed."""
-        table, wanted = self.name(f"{feed}_feed"), f"sysrundate={run_date.isoformat()}"
-        for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect():
-            load, date = row.partition.split("/")
-            if date == wanted:
-                self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION "
-                               f"(load_id = {int(load.split('=')[1])}, sysrundate = {sql_date(run_date)})")
-
-    def next_load_id(self, feed: str) -> int:
-        """A load number above those of every landed and rejected message of a feed."""
-        used = [self.table(f"{feed}_{kind}").agg(F.max("load_id")).first()[0] for kind in ("feed", "rejects")]
-        return 1 + max((n for n in used if n is not None), default=-1)
+        self._drop_partitions(f"{feed}_feed", f"sysrundate = {sql_date(run_date)}")
+
+    def drop_load(self, feed: str, load_id: int) -> None:
+        """Delete everything that one load landed or rejected."""
+        for table in (f"{feed}_feed", f"{feed}_rejects"):
+            self._drop_partitions(table, f"load_id = {int(load_id)}")
+
+    def _drop_partitions(self, table: str, part: str) -> None:
+        """Drop all partitions that match part of the partition columns, in one statement."""
+        found = self.spark.sql(f"SHOW PARTITIONS {self.name(table)} PARTITION ({part})").collect()
+        if found:
+            specs = [", ".join("{} = '{}'".format(*column.split("=", 1)) for column in row.partition.split("/")) for row in found]
+            specs = [spec.replace("'__HIVE_DEFAULT_PARTITION__'", "NULL") for spec in specs]
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS " + ", ".join(f"PARTITION ({spec})" for spec in specs))
 
     def truncate(self, table: str) -> None:
         """Remove every row, keeping the schema."""

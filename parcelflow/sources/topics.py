@@ -50,6 +50,11 @@ def next_offset(spark: SparkSession, root: str) -> int:
     return 0 if last is None else last + 1
 
 
+def read_folder(spark: SparkSession, root: str, topic: str) -> DataFrame:
+    """All messages of a topic folder. A filter on offsets reads only the files that hold them."""
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(topic_path(root, topic))
+
+
 def read_folder_stream(spark: SparkSession, root: str, topic: str,
                        files_per_batch: int | None = None) -> DataFrame:
     """Stream of a topic folder from its first file."""

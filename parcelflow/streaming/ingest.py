@@ -19,7 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 from parcelflow import schemas
 from parcelflow.functions.conform import STREAM_RULES, conform_json
 from parcelflow.plans.tables import Tables
-from parcelflow.session import fresh_folder
 
 
 def conform_messages(messages: DataFrame, feed: str) -> DataFrame:
@@ -27,44 +26,21 @@ def conform_messages(messages: DataFrame, feed: str) -> DataFrame:
     return conform_json(messages, "value", schemas.TABLE_SCHEMAS[feed], STREAM_RULES)
 
 
-def land_batch(tables: Tables, feed: str, batch: DataFrame, batch_id: int) -> None:
-    """Write one micro-batch: accepted rows to the feed table, the rest to rejects."""
+def land_batch(tables: Tables, feed: str, batch: DataFrame, batch_id: int) -> tuple[int, int]:
+    """Write one batch of messages: accepted rows to the feed table, the rest to rejects; returns both counts."""
     conformed = conform_messages(batch, feed).persist()
     try:
         data = [f.name for f in schemas.TABLE_SCHEMAS[feed].fields]
-        tables.write_batch(conformed.where("accepted").select("topic", "partition", "offset", *data),
-                           f"{feed}_feed", batch_id)
-        tables.write_batch(conformed.where("NOT accepted").select(
+        landed = tables.write_batch(conformed.where("accepted").select("topic", "partition", "offset", *data),
+                                    f"{feed}_feed", batch_id)
+        rejected = tables.write_batch(conformed.where("NOT accepted").select(
             "topic", "partition", "offset", "msg_ts", "value", "reject_reason"),
             f"{feed}_rejects", batch_id)
+        return landed, rejected
     finally:
         conformed.unpersist()
 
 
-def not_landed(tables: Tables, feed: str, batch: DataFrame, load_id: int) -> DataFrame:
-    """Messages of a batch that no other load has landed or rejected."""
-    seen = [tables.table(f"{feed}_{kind}").where(F.col("load_id") != load_id).select("topic", "partition", "offset")
-            for kind in ("feed", "rejects")]
-    return batch.join(seen[0].unionByName(seen[1]), ["topic", "partition", "offset"], "left_anti").checkpoint()
-
-
-def ingest_again(tables: Tables, feed: str, messages: DataFrame) -> int:
-    """Read a topic from its first message and land what the feed's tables lack; returns the first load number.
-
-    Messages that the broker no longer holds stay landed, and those landed
-    before are not landed twice.
-    """
-    first = tables.next_load_id(feed)
-    query = (messages.where(F.col("topic") == schemas.TOPICS[feed]).writeStream
-             .foreachBatch(lambda df, i: land_batch(tables, feed, not_landed(tables, feed, df, first + i), first + i))
-             .option("checkpointLocation", fresh_folder(tables.spark, f"position-{feed}"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return first
-
-
 def start_ingest(tables: Tables, feed: str, messages: DataFrame,
                  trigger: dict | None = None, stop_at: int | None = None) -> StreamingQuery:
     """Start ingesting a topic stream into a feed's tables from its saved position.

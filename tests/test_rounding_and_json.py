@@ -50,7 +50,7 @@ def test_rows_of_earlier_days_stay_when_the_topic_lost_them(spark):
         messages = spark.createDataFrame(rows, "topic string, partition int, offset bigint, value string")
         topics.write_to_folder(messages.withColumn("msg_ts", F.lit(dt.datetime(2026, 4, 1)).cast("timestamp_ntz")), root)
         for _ in range(2):  # a rerun changes nothing
-            jobs.daily_run(tables, catalogue, lambda topic, root=root: topics.read_folder_stream(spark, root, topic), day)
+            jobs.daily_run(tables, catalogue, lambda topic, root=root: topics.read_folder(spark, root, topic), day)
             counts = {r.sysrundate: r["count"] for r in tables.table("orders_all").groupBy("sysrundate").count().collect()}
             assert counts == {d: 3 for d in days[: number + 1]}
     jobs.reset_run_date(tables, days[0])

@@ -24,7 +24,7 @@ FEED_DAY = dt.date(2026, 3, 31)
 
 
 def folder_reader(spark, root):
-    return lambda topic: topics.read_folder_stream(spark, root, topic)
+    return lambda topic: topics.read_folder(spark, root, topic)
 
 
 def accepted_batch(spark, folder, feed):
@@ -153,7 +153,7 @@ def test_daily_run_matches_batch_and_reruns(spark, sf001):
     want = rows_of(facts.build_facts(orders, delivery, FEED_DAY).select(*cols))
     assert_same_rows(rows_of(runs.fact_rows(tables, FEED_DAY)), want)
     assert counts["facts_inserted"] == len(want)
-    assert counts["seed_read"] == catalogue.count()
+    assert counts["inventory_updated"] + counts["inventory_rejected"] == catalogue.count()
     jobs.daily_run(tables, catalogue, folder_reader(spark, root), FEED_DAY)
     second = {t: sorted(map(tuple, tables.table(t).collect()), key=str) for t in first}
     assert first == second
