@@ -9,8 +9,9 @@ The join is exact and runs in four steps:
    group are the coordinates. Documents with equal sets are one point.
 3. Order all shingles from rare to frequent: two similar sets share one of
    their first ones, so only points with such a shingle in common meet. They are
-   first compared with the lowest point of each shingle; most near copies link
-   there.
+   first compared with the lowest point of each shingle. Then one pair is compared
+   for every two groups that met, again as long as that finds many links. So a
+   large group of near copies is joined by few pairs.
 4. Points that met but are still in different groups are joined through R-tree
    leaves: the sum of the smaller counts bounds the overlap of two points, and
    the sum over the leaves' largest counts bounds that of all their points.
@@ -37,7 +38,8 @@ BLOCKS_PER_PARTITION = 4  # a task holds one block at a time
 TASK_SHINGLES = 400_000  # shingles held by a scan task before it sends them
 CELLS = 1 << 17  # counters that tell rare shingles from frequent ones
 LEAF = 64  # points
-PART = 2048  # points of one shingle that a task joins at once; more are split into pairs of parts
+PART = 2048  # points that a task joins at once; more are split into pairs of parts
+WORTH = 50  # rounds of single pairs between groups go on while one in so many links
 SETTLED = np.iinfo(np.int64).min  # stands for documents that need no answer
 
 
@@ -186,10 +188,15 @@ def verify(pairs: DataFrame, points: DataFrame, percent: int = PERCENT) -> DataF
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(check, "a long, b long")
 
 
-def join_points(ids: np.ndarray, sizes: np.ndarray, groups: np.ndarray, counts: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """Pairs (2, m) of points in different groups whose bound allows the similarity, found through R-tree leaves."""
+def join_points(
+    ids: np.ndarray, sizes: np.ndarray, groups: np.ndarray, counts: np.ndarray, held: np.ndarray, percent: int = PERCENT
+) -> np.ndarray:
+    """Pairs (2, m) of points in different groups whose bound allows the similarity, found through R-tree leaves.
+
+    Row i of held tells which of the first shingles met here point i has; a pair has one in common.
+    """
     order = np.argsort(sizes, kind="stable")
-    ids, sizes, groups, counts = ids[order], sizes[order], groups[order], counts[order]
+    ids, sizes, groups, counts, held = ids[order], sizes[order], groups[order], counts[order], held[order]
     starts = np.arange(0, len(ids), LEAF)
     highest = np.maximum.reduceat(counts, starts)
     smallest, largest = sizes[starts], sizes[np.minimum(starts + LEAF, len(ids)) - 1]
@@ -201,7 +208,8 @@ def join_points(ids: np.ndarray, sizes: np.ndarray, groups: np.ndarray, counts:
         near = (100 * largest[i] >= percent * smallest[i:]) & (bound >= least(smallest[i], smallest[i:]))
         for other in starts[i:][near]:
             them = slice(other, other + LEAF)
-            x, y = np.nonzero((groups[own, None] != groups[None, them]) & (100 * sizes[own, None] >= percent * sizes[None, them]))
+            apart = (groups[own, None] != groups[None, them]) & (100 * sizes[own, None] >= percent * sizes[None, them])
+            x, y = np.nonzero(apart & (held[own] @ held[them].T > 0))
             x, y = x + start, y + other
             x, y = x[x < y], y[x < y]
             good = np.minimum(counts[x], counts[y]).sum(axis=1) >= least(sizes[x], sizes[y])
@@ -209,24 +217,44 @@ def join_points(ids: np.ndarray, sizes: np.ndarray, groups: np.ndarray, counts:
     return np.sort(np.concatenate(found, axis=1), axis=0)
 
 
-def _join_shingles(rows: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs (a, b) among rows (shingle, part, id, n, component, counts) of equal shingle and part."""
+def _join_meetings(rows: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs (a, b) among rows (first, part, id, n, component, counts, common) of equal first and part."""
     blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def join(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("shingle", "ascending"), ("part", "ascending")])
-        shingle, part, ids, sizes, groups = (table.column(c).to_numpy() for c in ("shingle", "part", "id", "n", "component"))
-        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.int32).reshape(-1, GROUPS)
-        starts = np.flatnonzero(np.r_[True, (shingle[1:] != shingle[:-1]) | (part[1:] != part[:-1])])
-        together = [slice(s, e) for s, e in zip(starts, [*starts[1:], len(ids)])]
-        pairs = [join_points(ids[b], sizes[b], groups[b], counts[b], percent) for b in together]
-        pairs = np.unique(np.concatenate(pairs, axis=1), axis=1)
-        return pa.table([pa.array(p) for p in pairs], ["a", "b"])
-
-    block = F.pmod(F.xxhash64("shingle", "part"), F.lit(blocks))
+        table = table.sort_by([("first", "ascending"), ("part", "ascending")])
+        first, part, ids, sizes, groups = (table.column(c).to_numpy() for c in ("first", "part", "id", "n", "component"))
+        common = table.column("common").combine_chunks()
+        lengths, shingles = common.value_lengths().to_numpy(), common.flatten().to_numpy()
+        ends = np.cumsum(lengths)
+        starts = np.flatnonzero(np.r_[True, (first[1:] != first[:-1]) | (part[1:] != part[:-1])])
+        pairs = [np.zeros((2, 0), np.int64)]
+        for begin, end in zip(starts, [*starts[1:], len(ids)]):
+            own = slice(begin, end)
+            counts = np.frombuffer(b"".join(table.column("counts")[begin:end].to_pylist()), np.int32).reshape(-1, GROUPS)
+            names, place = np.unique(shingles[ends[begin] - lengths[begin] : ends[end - 1]], return_inverse=True)
+            held = np.zeros((end - begin, len(names)), np.float32)
+            held[np.repeat(np.arange(end - begin), lengths[own]), place] = 1
+            pairs.append(join_points(ids[own], sizes[own], groups[own], counts, held, percent))
+        return pa.table([pa.array(p) for p in np.unique(np.concatenate(pairs, axis=1), axis=1)], ["a", "b"])
+
+    block = F.pmod(F.xxhash64("first", "part"), F.lit(blocks))
     return rows.groupBy(block.alias("block")).applyInArrow(join, "a long, b long").distinct()
 
 
+def _partners(placed: DataFrame, number: int, percent: int) -> DataFrame:
+    """One pair (a, b) for every two groups that share a shingle: points that share the most.
+
+    Each shingle offers one of its points, drawn anew for every number.
+    """
+    drawn = F.min_by(F.struct("id", "n", "component"), F.xxhash64("id", F.lit(number)))
+    offers = placed.groupBy("shingle").agg(drawn.alias("other"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    alike = F.expr(f"component <> other.component and 100 * least(n, other.n) >= {percent} * greatest(n, other.n)")
+    shared = placed.join(offers, "shingle").where(alike).groupBy("component", "other", "id").count()
+    best = shared.groupBy("component", "other.component").agg(F.max(F.struct("count", "id", F.col("other.id").alias("other"))).alias("best"))
+    return best.select(F.least("best.id", "best.other").alias("a"), F.greatest("best.id", "best.other").alias("b")).distinct()
+
+
 def near_copies(spark: SparkSession, docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE) -> DataFrame:
     """doc_id, n_shingles and component_id: the smallest doc_id reachable by links, itself included.
 
@@ -253,21 +281,31 @@ def near_copies(spark: SparkSession, docs: DataFrame, percent: int = PERCENT, si
     met = stored(first.join(meeting, "shingle"), "met")
     alike = F.expr(f"100 * least(n, first.n) >= {percent} * greatest(n, first.n) and id <> first.id")
     links = verify(met.where(alike).select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct(), points, percent)
-    groups = stored(connected_components(links), "groups")
-
-    placed = met.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    apart = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    parts, own = F.ceil(F.col("met") / PART), F.pmod(F.xxhash64("id"), F.ceil(F.col("met") / PART))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
+    groups, number = stored(connected_components(links), "groups"), 0
+    known = lambda: groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    place = lambda: met.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    while True:  # large groups of copies grow together here, so that their pairs need not be listed below
+        pairs = stored(_partners(place(), number, percent), f"partners-{number}")
+        links = stored(verify(pairs, points, percent), f"links-{number}")
+        tried, found = pairs.count(), links.count()
+        number += 1
+        if found:
+            groups = stored(connected_components(known().unionByName(links)), f"groups-{number}")
+        if found * WORTH < tried or not found:
+            break
+
+    # Shingles of which the same point is the lowest are joined together: mostly those of one passage.
+    meetings = place().groupBy(F.col("first.id").alias("first"), "id", "n", "component").agg(F.collect_list("shingle").alias("common"))
+    apart = (meetings.groupBy("first").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("met"))
+             .where("low < high").select("first", F.ceil(F.col("met") / PART).alias("parts")))
+    other = F.explode(F.expr("sequence(0L, parts - 1)"))
     rows = (
-        placed.join(apart.select("shingle"), "shingle")
-        .select("shingle", "id", "n", "component", parts.alias("parts"), own.alias("own"), other.alias("other"))
+        meetings.join(apart, "first").select("*", F.expr("pmod(xxhash64(id), parts)").alias("own"), other.alias("other"))
         .withColumn("part", F.expr("least(own, other) * parts + greatest(own, other)"))
         .join(points.select("id", "counts"), "id")
     )
-    more = verify(_join_shingles(rows.drop("parts", "own", "other"), percent), points, percent)
-    known = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
-    groups = connected_components(known.unionByName(more))
+    more = verify(_join_meetings(rows.drop("parts", "own", "other"), percent), points, percent)
+    groups = connected_components(known().unionByName(more))
     return (
         totals.join(members, "doc_id", "left").join(groups, "id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id"))
