@@ -39,7 +39,7 @@ TASK_SHINGLES = 400_000  # shingles held by a scan task before it sends them
 CELLS = 1 << 17  # counters that tell rare shingles from frequent ones
 LEAF = 64  # points
 PART = 2048  # points that a task joins at once; more are split into pairs of parts
-WORTH = 50  # rounds of single pairs between groups go on while one in so many links
+WORTH = 10  # rounds of single pairs between groups go on while one in so many links
 SETTLED = np.iinfo(np.int64).min  # stands for documents that need no answer
 
 
@@ -57,6 +57,7 @@ def shared_shingles(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
     so a frequent shingle adds one entry per task to its block.
     """
     blocks = BLOCKS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    owners = blocks // BLOCKS_PER_PARTITION  # tasks that add up the counts of their documents
     names = ["block", "keys", "docs", "totals"]
 
     def deal_out(hashes: np.ndarray, doc: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
@@ -98,14 +99,26 @@ def shared_shingles(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
         found, times = np.unique(found[found != SETTLED], return_counts=True)
         totals = [np.frombuffer(t, np.int64).reshape(3, -1) for t in table.column("totals").to_pylist() if t]
         rows = np.concatenate([np.stack([found, np.zeros_like(found), times]), *totals], axis=1)
-        return pa.table([pa.array(r) for r in rows], ["doc_id", "n_shingles", "n_shared"])
+        owner = (mix(rows[0].view(np.uint64)) % np.uint64(owners)).astype(np.int64)
+        rows, owner = rows[:, np.argsort(owner, kind="stable")], np.sort(owner)
+        cuts, lengths = _runs(owner)
+        packed = [rows[:, c : c + n].tobytes() for c, n in zip(cuts, lengths)]
+        return pa.table([pa.array(owner[cuts]), pa.array(packed, pa.binary())], ["owner", "rows"])
+
+    def total(table: pa.Table) -> pa.Table:
+        rows = np.concatenate([np.frombuffer(r, np.int64).reshape(3, -1) for r in table.column("rows").to_pylist()], axis=1)
+        ids, place = np.unique(rows[0], return_inverse=True)
+        n_shingles, n_shared = np.zeros_like(ids), np.zeros_like(ids)
+        np.maximum.at(n_shingles, place, rows[1])
+        np.add.at(n_shared, place, rows[2])
+        return pa.table([pa.array(c) for c in (ids, n_shingles, n_shared)], ["doc_id", "n_shingles", "n_shared"])
 
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    counted = (
+    return (
         in_small_batches(texts).mapInArrow(deal, "block int, keys binary, docs binary, totals binary")
-        .groupBy("block").applyInArrow(count, "doc_id long, n_shingles long, n_shared long")
+        .groupBy("block").applyInArrow(count, "owner long, rows binary")
+        .groupBy("owner").applyInArrow(total, "doc_id long, n_shingles long, n_shared long")
     )
-    return counted.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.sum("n_shared").alias("n_shared"))
 
 
 def shingle_sets(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
