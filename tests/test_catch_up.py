@@ -81,3 +81,12 @@ def test_only_strict_json_arrays_are_published(spark):
     messages, skipped = jobs.feed_file_elements(files)
     assert {(r.position, r.value) for r in messages.collect()} == {(0, '{"order_id":null}'), (1, "1"), (2, '"a"')}
     assert sorted(r.file_name[-6] for r in skipped.collect()) == list("2345678")
+
+
+def test_strings_that_hold_json_are_no_records(spark):
+    # Made-up file bodies.
+    bodies = {'["{\\"order_id\\": 1}"]': "invalid", '{"orders": "[{\\"order_id\\": 1}]"}': "invalid", '{"orders": [{"order_id": 1}]}': "loaded",
+              '[{"order_id": 1}, null]': "invalid", '{"a": [], "b": []}': "invalid", '{"a": []}': "empty", '[{"order_id": "x"}]': "failed"}
+    files = spark.createDataFrame([(f"history/orders/{i}.json", b) for i, b in enumerate(bodies)], "file_name string, body string")
+    got = {r.file_name: r.outcome for r in jobs.backfill_tables(Tables.create(spark), files).collect()}
+    assert list(bodies.values()) == [got[f"history/orders/{i}.json"] for i in range(len(bodies))]
