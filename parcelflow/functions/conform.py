@@ -45,6 +45,7 @@ class Rules:
 
 STREAM_RULES = Rules(reject_unknown_keys=True, empty_as_null=False)
 BACKFILL_RULES = Rules(reject_unknown_keys=False, empty_as_null=True)
+QUARANTINE_RULES = Rules(reject_unknown_keys=False, empty_as_null=False)
 RESTORE_RULES = Rules(reject_unknown_keys=True, empty_as_null=True, limit_text=False)
 
 
@@ -75,6 +76,12 @@ def is_strict_json(text: Column) -> Column:
     return F.coalesce(F.size(alone) == 1, F.lit(False))
 
 
+def unknown_keys(text: Column, schema: T.StructType) -> Column:
+    """Sorted distinct keys of a JSON object that name no column, spelled as in the text."""
+    names = [f.name.lower() for f in schema.fields]
+    return F.array_sort(F.array_distinct(F.filter(F.json_object_keys(text), lambda k: ~F.lower(k).isin(names))))
+
+
 def conform_json(df: DataFrame, text: str, schema: T.StructType, rules: Rules) -> DataFrame:
     """Add ``accepted``, ``reject_reason`` and one typed column per schema field.
 
@@ -87,15 +94,20 @@ def conform_json(df: DataFrame, text: str, schema: T.StructType, rules: Rules) -
     names = [f.name.lower() for f in schema.fields]
     out = df.withColumns({"_keys": F.json_object_keys(value), "_strict": is_strict_json(value)})
     lower_keys = F.transform(F.col("_keys"), lambda k: F.lower(k))
+    record = F.from_json(value, "map<string,string>")
+    read_keys = lower_keys
+    if not rules.reject_unknown_keys:  # ignored keys may differ in case alone
+        read_keys = F.filter(lower_keys, lambda k: k.isin(names))
+        record = F.map_filter(record, lambda k, v: F.lower(k).isin(names))
     out = out.withColumns({
-        "_duplicate": F.size(F.array_distinct(lower_keys)) != F.size("_keys"),
+        "_duplicate": F.size(F.array_distinct(read_keys)) != F.size(read_keys),
         "_unknown": F.array_except(lower_keys, F.array(*[F.lit(n) for n in names])),
     })
     # Parse only objects without case-insensitive duplicate keys, so the map never
     # holds two entries for one column.
     out = out.withColumn("_rec", F.when(
         F.col("_keys").isNotNull() & ~F.col("_duplicate"),
-        F.transform_keys(F.from_json(value, "map<string,string>"), lambda k, v: F.lower(k))))
+        F.transform_keys(record, lambda k, v: F.lower(k))))
     raws = {}
     for i, field in enumerate(schema.fields):
         raw = F.try_element_at(F.col("_rec"), F.lit(field.name.lower()))

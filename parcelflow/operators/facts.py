@@ -104,6 +104,30 @@ def classify(facts: DataFrame, run_date: dt.date | None = None) -> DataFrame:
                         for c in facts.columns])
 
 
+def trace_orders(orders: DataFrame, delivery: DataFrame, run_date: dt.date) -> DataFrame:
+    """Where each order message of a run date's feed ended up.
+
+    Takes the judged messages of both topics. A message is rejected, of another
+    date, without a delivery, or in the fact table; then ``fact_rows`` and
+    ``labels`` tell how many fact rows it gave and their cycle labels.
+    Deliveries meet the messages as one row for each order, so no message multiplies.
+    """
+    today = F.col("sysrundate") == F.lit(run_date)
+    reached = (delivery.where(F.col("accepted") & today).groupBy("order_id", "customer_id")
+               .agg(F.count(F.lit(1)).alias("n"), F.collect_set(F.struct("sameday_delivery_status")).alias("statuses")))
+    traced = (orders.withColumns({"trace_order": F.when(today, F.col("order_id")), "trace_customer": F.col("customer_id")})
+              .join(reached.withColumnsRenamed({"order_id": "trace_order", "customer_id": "trace_customer"}),
+                    ["trace_order", "trace_customer"], "left"))
+    empty = (F.lit(""), F.lit(""), F.lit(""))
+    label = lambda s: cycle_statuses(F.col("order_ts"), F.col("sysrundate"), F.col("sameday_order_status"),
+                                     s["sameday_delivery_status"], empty)["ordercycle_indicator"]
+    outcome = (F.when(~F.col("accepted"), "rejected").when(~F.coalesce(today, F.lit(False)), "other date")
+               .when(F.col("n").isNull(), "no delivery").otherwise("fact"))
+    return traced.select(
+        "partition", "offset", "order_id", outcome.alias("outcome"), F.coalesce("n", F.lit(0)).cast("bigint").alias("fact_rows"),
+        F.coalesce(F.array_sort(F.array_distinct(F.transform("statuses", label))), F.array().cast("array<string>")).alias("labels"))
+
+
 def build_facts(orders: DataFrame, delivery: DataFrame,
                 run_date: dt.date | None = None) -> DataFrame:
     """Joined and classified fact rows: the table every dashboard reads."""

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.functions.columns import plain_decimal
+from parcelflow.operators.positions import great_circle_km, valid_position
 
 ZONES = 8
+STARTS = 3  # k-means runs from different starts, of which the best counts
 
 
 def delivery_positions(delivery: DataFrame) -> DataFrame:
@@ -48,3 +50,31 @@ def delivery_zone_clusters(delivery: DataFrame, zones: int = ZONES, seed: int =
         F.count_distinct("order_id").alias("orders"), F.max(dist).alias("radius_deg"))
 
 
+def zone_warehouses(delivery: DataFrame, warehouses: DataFrame, zones: int = ZONES) -> DataFrame:
+    """Zones of all valid delivery positions, numbered from south to north, each with its nearest warehouse.
+
+    Equal positions weigh as one point, so a busy address costs one row. With no
+    more distinct positions than zones, each position is a zone.
+    """
+    spark = delivery.sparkSession
+    schema = "zone int, centre_lat double, centre_lon double, deliveries bigint"
+    places = (delivery_positions(delivery).where(valid_position(F.col("latitude"), F.col("longitude")))
+              .groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    found = places.limit(zones + 1).collect()
+    if len(found) > zones:
+        points = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(places)
+        fits = [KMeans(k=zones, seed=seed, maxIter=100, tol=1e-7, weightCol="n").fit(points) for seed in range(STARTS)]
+        best = min(fits, key=lambda model: model.summary.trainingCost)
+        sums = best.transform(points).groupBy("prediction").agg(F.sum("n").alias("n")).collect()  # one row for each zone
+        centres = best.clusterCenters()
+        found = [(*map(float, centres[r.prediction]), r.n) for r in sums]
+    rows = [(i, *row) for i, row in enumerate(sorted(map(tuple, found)), 1)]
+    numbered = spark.createDataFrame(rows, schema)
+    if not rows:
+        return numbered.select("*", F.lit(None).cast("string").alias("warehouse_id"), F.lit(None).cast("double").alias("distance_km"))
+    centre = F.explode(F.array(*[F.struct(F.lit(z).alias("zone"), F.lit(lat).alias("lat"), F.lit(lon).alias("lon")) for z, lat, lon, _ in rows]))
+    km = great_circle_km(F.col("centre.lat"), F.col("centre.lon"), F.col("lat"), F.col("lon"))
+    nearest = (warehouses.where(F.col("warehouse_id").isNotNull() & valid_position(F.col("lat"), F.col("lon")))
+               .select("warehouse_id", "lat", "lon", centre.alias("centre"))
+               .groupBy("centre.zone").agg(F.min(F.struct(km.alias("distance_km"), "warehouse_id")).alias("nearest")))
+    return numbered.join(nearest, "zone", "left").select(*numbered.columns, "nearest.warehouse_id", "nearest.distance_km")

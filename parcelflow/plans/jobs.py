@@ -17,8 +17,10 @@ from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from parcelflow import schemas
-from parcelflow.functions.conform import BACKFILL_RULES, RESTORE_RULES, conform_json, is_strict_json
-from parcelflow.operators import customers, dashboards, facts, history, inventory
+from parcelflow.functions.conform import (
+    BACKFILL_RULES, QUARANTINE_RULES, RESTORE_RULES, conform_json, is_strict_json, unknown_keys,
+)
+from parcelflow.operators import catalogue, customers, dashboards, facts, history, inventory
 from parcelflow.plans.tables import Tables
 from parcelflow.sources import files as landing
 from parcelflow.sources import topics
@@ -66,6 +68,20 @@ def replace_documents(tables: Tables, documents: DataFrame) -> int:
     return tables.overwrite(documents, "catalogue_documents")
 
 
+def merge_catalogue_export(tables: Tables, documents: DataFrame, files: DataFrame) -> DataFrame:
+    """Bring the product documents up to date with the catalogue export and store them as ``merged_documents``.
+
+    Export rows without a full key go to ``export_rejects``. Returns the stored
+    documents with what changed.
+    """
+    export = landing.numbered_catalogue_csv(files)
+    export.where(f"not ({catalogue.HAS_KEY})").write.mode("overwrite").saveAsTable(tables.name("export_rejects"))
+    catalogue.merge_export(documents, export).write.mode("overwrite").saveAsTable(tables.name("merged_documents"))
+    merged = tables.table("merged_documents")
+    log.info("merge_catalogue_export %s", {r.change: r["count"] for r in merged.groupBy("change").count().collect()})
+    return merged
+
+
 # ---------------------------------------------------------------- backfill
 
 def parse_history_files(files: DataFrame) -> DataFrame:
@@ -378,6 +394,31 @@ def daily_run(tables: Tables, documents: DataFrame, read_topic: Callable[[str],
     return counts
 
 
+def reprocess_rejected(tables: Tables, feed: str) -> DataFrame:
+    """Judge a feed's quarantined messages again, ignoring unknown keys, and land those that now pass.
+
+    Recovered messages move from the rejects to the feed table, under the load that
+    rejected them; the others stay with their reason. A run that broke off
+    between the two steps is finished by the next one without landing a row twice.
+    Returns the judged messages.
+    """
+    schema, rejects = schemas.TABLE_SCHEMAS[feed], f"{feed}_rejects"
+    stored = tables.table(rejects).withColumnRenamed("reject_reason", "stored_reason")
+    judged = conform_json(stored, "value", schema, QUARANTINE_RULES).withColumn(
+        "ignored_keys", F.when(F.col("accepted"), unknown_keys(F.col("value"), schema))).checkpoint()
+    recovered = judged.where("accepted")
+    loads = {r[0] for r in recovered.select("load_id").distinct().collect()}
+    if loads:
+        of_loads = F.col("load_id").isin(list(loads))
+        landed = tables.table(f"{feed}_feed").where(of_loads)
+        tables.append(recovered.join(landed, ["topic", "partition", "offset"], "left_anti"), f"{feed}_feed")
+        left = judged.where(~F.col("accepted") & of_loads).withColumn("reject_reason", F.col("stored_reason"))
+        tables.replace_run_dates(left, rejects, ("load_id",))
+        for load_id in loads - {r[0] for r in left.select("load_id").distinct().collect()}:
+            tables.drop_rejects(feed, load_id)
+    return judged
+
+
 def feed_file_date(file_name: Column) -> Column:
     """The real date that names a day file's folder under history/orders/ or history/delivery/, else NULL."""
     return F.regexp_extract(file_name, r"^history/(?:orders|delivery)/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1).try_cast("date")

@@ -9,11 +9,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from parcelflow import schemas
 from parcelflow.operators import dashboards, facts, inventory
 from parcelflow.operators import baskets, customers, models, positions, sketches, zones
 from parcelflow.operators import reports as ops
 from parcelflow.sources import landed
+from parcelflow.streaming.ingest import conform_messages
 
 
 def landed_facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,3 +242,18 @@ def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def stock_runout_time(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.stock_runout(landed.stock_snapshot(spark, folder), landed.order_log(spark, folder))
+
+
+def weekly_customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.weekly_retention(landed.order_log(spark, folder))
+
+
+def delivery_zone_warehouses(spark: SparkSession, folder: str) -> DataFrame:
+    return zones.zone_warehouses(landed.delivery_log(spark, folder), landed.read_table(spark, folder, "warehouses"))
+
+
+def trace_orders_to_facts(spark: SparkSession, folder: str, run_date: dt.date = dt.date(2026, 3, 31)) -> DataFrame:
+    """Per order message: rejected, of another date, without a delivery, or in the run date's facts."""
+    messages = landed.feed_messages(spark, folder)
+    orders, delivery = (conform_messages(messages.where(F.col("topic") == topic), feed) for feed, topic in schemas.TOPICS.items())
+    return facts.trace_orders(orders, delivery, run_date)

@@ -310,3 +310,19 @@ def rolling_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
 def clean_order_history(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = jobs.clean_order_history(Tables.create(spark), landed.order_log(spark, folder))
     return cleaned.select(*[f.name for f in schemas.ORDERS.fields], "copies")
+
+
+def merge_catalogue_export(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.merge_catalogue_export(Tables.create(spark), landed.catalogue(spark, folder), landed.source_files(spark, folder))
+
+
+def reprocess_rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest both topics, then recover the rejected messages whose only fault is an unknown key."""
+    tables = Tables.create(spark)
+    root = _feed_topics(spark, folder)
+    parts = []
+    for feed, topic in schemas.TOPICS.items():
+        ingest(tables, feed, topics.read_folder_stream(spark, root, topic))
+        parts.append(jobs.reprocess_rejected(tables, feed).select(
+            "topic", "partition", "offset", F.col("accepted").alias("recovered"), "ignored_keys", "sysrundate", "order_id", "customer_id"))
+    return parts[0].unionByName(parts[1])

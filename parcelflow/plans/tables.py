@@ -181,6 +181,10 @@ class Tables:
         for table in (f"{feed}_feed", f"{feed}_rejects"):
             self._drop_partitions(table, f"load_id = {int(load_id)}")
 
+    def drop_rejects(self, feed: str, load_id: int) -> None:
+        """Delete everything that one load rejected."""
+        self._drop_partitions(f"{feed}_rejects", f"load_id = {int(load_id)}")
+
     def _drop_partitions(self, table: str, part: str) -> None:
         """Drop all partitions that match part of the partition columns, in one statement."""
         found = self.spark.sql(f"SHOW PARTITIONS {self.name(table)} PARTITION ({part})").collect()
