@@ -105,10 +105,10 @@ def drop_copies(spark: SparkSession, docs: DataFrame, capacity: int = BUCKET_CAP
     Rows without doc_id fold inside each scan task before they move, so a text
     that many of them share adds one row per task.
     """
-    kept = build_index(spark, docs, capacity).select(F.col("text_sha256").alias("_text_sha256"), F.col("keep_id").alias("_doc_id"))
-    rows = docs.withColumns({"_text_sha256": _text_sha256(), "_doc_id": F.col("doc_id")})
-    key = ["_text_sha256", "_doc_id"]
-    named = rows.where("_doc_id is not null").join(kept.hint("shuffle_hash"), key, "left_semi").dropDuplicates(key)
-    unnamed = rows.where("_doc_id is null").dropDuplicates(key[:1])
-    unnamed = unnamed.join(kept.where("_doc_id is null").hint("shuffle_hash"), key[:1], "left_semi")
-    return named.unionByName(unnamed).select(docs.columns)
+    kept = build_index(spark, docs, capacity).select("text_sha256", F.col("keep_id").alias("doc_id"))
+    rows = docs.select(F.struct("*").alias("row"), _text_sha256().alias("text_sha256"), "doc_id")
+    key = ["text_sha256", "doc_id"]
+    named = rows.where("doc_id is not null").join(kept.hint("shuffle_hash"), key, "left_semi").dropDuplicates(key)
+    unnamed = rows.where("doc_id is null").dropDuplicates(key[:1])
+    unnamed = unnamed.join(kept.where("doc_id is null").hint("shuffle_hash"), key[:1], "left_semi")
+    return named.unionByName(unnamed).select("row.*")

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelflow.session import fresh_folder
+
 BLOCKS = 1024  # per source
 MAX_REPEATS = 2.0
 SECTIONS, ROUNDS = 32, 5  # each round keeps one of the sections: 25 halvings in all
@@ -63,7 +65,7 @@ def fit_exponent(totals: DataFrame, max_repeats: float = MAX_REPEATS, entropy: f
 
 
 def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, entropy: float | None = None,
-                budget: int | None = None, seed: int = 0) -> DataFrame:
+                budget: int | None = None, seed: int = 0, tokens: Column | None = None) -> DataFrame:
     """The input rows of the mixture, repeated as often as their source is, with pass_no and block_no.
 
     Without a budget (in tokens) the mixture is the smallest one that takes
@@ -71,15 +73,17 @@ def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, entropy: floa
     their own; repeated rows count and are taken each by itself. An empty table
     gives an empty mixture. Sorting by (pass_no, block_rank) gives the order of
     the permutations. The columns pass_no, block_no and block_rank replace
-    input columns of these names.
+    input columns of these names. `tokens` tells the length of a row.
     """
     own = ["pass_no", "block_no", "block_rank"]
-    placed = docs.drop(*own).withColumns({
-        "block_no": F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS)).cast("int"),
-        "_tokens": text_tokens(),
-    })
     key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))  # a null source is a key too
-    blocks = placed.groupBy(key.alias("_source"), "block_no").agg(F.sum("_tokens").alias("tokens")).persist()
+    placed = docs.select(
+        F.struct(*[c for c in docs.columns if c.lower() not in own]).alias("row"), key.alias("_source"),
+        F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS)).cast("int").alias("block_no"),
+        (text_tokens() if tokens is None else tokens).alias("_tokens"))
+    folder = fresh_folder(docs.sparkSession, "mixture-blocks")
+    placed.groupBy("_source", "block_no").agg(F.sum("_tokens").alias("tokens")).write.parquet(folder)
+    blocks = docs.sparkSession.read.parquet(folder)
     totals = blocks.groupBy("_source").agg(F.sum("tokens").alias("tokens"))
     exponent = fit_exponent(totals, max_repeats, entropy, budget)
     shares = _weights(totals.withColumn("exponent", F.lit(exponent)), F.lit(exponent))
@@ -97,13 +101,13 @@ def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, entropy: floa
         .select("_source", "block_no", "passes", (left / F.col("tokens")).alias("_part"))
     )
     # The block in which the budget ends gives the documents with the lowest draws.
-    draw = (F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(1_000_000)) + 0.5) / 1_000_000
+    draw = (F.pmod(F.xxhash64("row.doc_id", F.lit(seed + 1)), F.lit(1_000_000)) + 0.5) / 1_000_000
     times = F.col("passes") + F.when(draw < F.col("_part"), 1).otherwise(0)
     return (
-        placed.withColumn("_source", key)
+        placed.drop("_tokens")
         .join(plan.hint("shuffle_hash"), ["_source", "block_no"])
         .where(times > 0)
         .withColumn("pass_no", F.explode(F.sequence(F.lit(1).cast("long"), times)))
         .withColumn("block_rank", _block_rank(F.col("pass_no"), seed))
-        .select(*[c for c in docs.columns if c not in own], *own)
+        .select("row.*", *own)
     )

@@ -70,8 +70,7 @@ def ledger(docs: DataFrame) -> DataFrame:
     """The input rows with a column `ledger`: the measurements, and `failures` with bit i set if rule i fails.
 
     Every row stays, repeated ones too. Null and empty texts have no words and
-    fail too_few_words alone. Input columns named ledger, ledger_words or
-    ledger_lines are replaced.
+    fail too_few_words alone. An input column named ledger is replaced.
     """
     text = F.coalesce("text", F.lit(""))
     plain = text
@@ -82,7 +81,7 @@ def ledger(docs: DataFrame) -> DataFrame:
     measured = F.struct(
         F.size("ledger_words").cast("long").alias("n_words"),
         F.length(F.array_join("ledger_words", "")).cast("long").alias("word_chars"),
-        F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
+        F.col("n_symbols").cast("long").alias("n_symbols"),
         F.size("ledger_lines").cast("long").alias("n_lines"),
         (F.size("ledger_lines") - F.size(F.array_distinct("ledger_lines"))).cast("long").alias("n_dup_lines"),
         _repeat_words(F.col("ledger_words")).cast("long").alias("n_repeat_words"),
@@ -91,11 +90,12 @@ def ledger(docs: DataFrame) -> DataFrame:
     failures = F.lit(0)
     for bit, failing in enumerate(rules):
         failures = failures.bitwiseOR(F.when(F.expr(failing), F.lit(1 << bit)).otherwise(F.lit(0)))
+    others = [c for c in docs.columns if c.lower() != "ledger"]
     return (
-        docs.withColumns({"ledger_words": words, "ledger_lines": lines})
-        .withColumn("ledger", measured)
-        .drop("ledger_words", "ledger_lines")
-        .withColumn("ledger", F.col("ledger").withField("failures", failures))
+        docs.select(F.struct(*others).alias("row"), words.alias("ledger_words"), lines.alias("ledger_lines"),
+                    F.regexp_count(text, F.lit("[#*$%&|<>]")).alias("n_symbols"))
+        .select("row", measured.alias("ledger"))
+        .select("row.*", F.col("ledger").withField("failures", failures).alias("ledger"))
     )
 
 

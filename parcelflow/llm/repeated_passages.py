@@ -9,7 +9,10 @@ Windows are dealt to blocks by the smallest hash among the short word runs they
 contain. Equal windows share it, and so do neighbouring windows, which therefore
 travel together in runs. A window that repeats inside one scan task is settled
 there and sent once, so windows inside a frequent passage add one entry per task
-to their block. Windows across its edges differ from copy to copy and are all sent.
+to their block. Windows across its edges differ from copy to copy, yet share a
+short run. So all windows are counted by run first, and a run with more windows than
+a block should hold is dealt to several blocks by the window hash, which equal
+windows share.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from parcelflow.llm.hashing import grouped, in_small_batches, mix, words_of
 WINDOW = 35
 RUN = 8  # words whose smallest hash in a window picks its block
 BLOCKS_PER_PARTITION = 4  # a task holds one block at a time
+CELLS = 1 << 16  # ranges of run hashes whose windows are counted
 TASK_WINDOWS = 250_000  # windows held by a scan task before it sends them
 FACTOR = "doc_id bigint, start bigint, windows bigint, from_doc bigint, from_start bigint"
 
@@ -41,7 +45,7 @@ def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def _windows(texts: pa.Array, ids: np.ndarray, size: int) -> np.ndarray:
-    """Rows (hash, block hash, doc_id, first word) of all windows of the texts."""
+    """Rows (hash, smallest run hash, doc_id, first word) of all windows of the texts."""
     words = words_of(texts)
     run = min(RUN, size)
     hashes, text, place = words.windows(size)
@@ -53,6 +57,30 @@ def _windows(texts: pa.Array, ids: np.ndarray, size: int) -> np.ndarray:
     return np.stack([hashes, mix(smallest[first_run[text] + place]), ids[text].view(np.uint64), place.astype(np.uint64)])
 
 
+def _cell(smallest: np.ndarray) -> np.ndarray:
+    """Which of the CELLS a run hash is counted in."""
+    return (smallest >> np.uint64(48)).astype(np.int64)
+
+
+def _parts(windows: DataFrame, size: int, blocks: int) -> np.ndarray:
+    """Per cell: among how many blocks its windows are dealt, so that none gets much more than its share."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.zeros(CELLS, np.int64)
+        for batch in grouped(batches):
+            cells += np.bincount(_cell(_windows(batch.column("text"), batch.column("doc_id").to_numpy(), size)[1]), minlength=CELLS)
+        used = np.flatnonzero(cells)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(cells[used])], ["cell", "windows"])
+
+    counted = in_small_batches(windows).mapInArrow(count, "cell long, windows long").groupBy("cell").agg(F.sum("windows").alias("windows"))
+    counts = np.zeros(CELLS, np.int64)
+    for cell, n in counted.collect():  # at most CELLS rows
+        counts[cell] = n
+    # A cell of average size stays whole: neighbouring windows that travel together take less room.
+    share = max(counts.sum() // min(blocks, CELLS), 1) * 2
+    return (1 + counts // share).astype(np.uint64)
+
+
 def _copies(hashes: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Windows with an equal one elsewhere, in hash order; for each the earliest other one; and the first of each hash."""
     order = np.argsort(hashes, kind="stable")
@@ -79,7 +107,7 @@ def _factors(doc: np.ndarray, place: np.ndarray, from_doc: np.ndarray, from_plac
     return np.stack([rows[0, starts], rows[1, starts], windows, rows[2, starts], rows[3, starts]])
 
 
-def _deal(windows: np.ndarray, blocks: int) -> Iterator[tuple[int, bytes, bytes, bytes]]:
+def _deal(windows: np.ndarray, blocks: int, parts: np.ndarray) -> Iterator[tuple[int, bytes, bytes, bytes]]:
     """Settle repeats inside the task; yield (block, window hashes, runs, settled factors)."""
     hashes, smallest = windows[:2]
     doc, place = windows[2].view(np.int64), windows[3].view(np.int64)
@@ -90,7 +118,9 @@ def _deal(windows: np.ndarray, blocks: int) -> Iterator[tuple[int, bytes, bytes,
     sent[firsts] = True
     asks = np.ones(len(hashes), np.int64)
     asks[firsts] = 0
-    block = (smallest >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
+    split = parts[_cell(smallest)]
+    key = np.where(split > 1, mix(smallest + hashes % split), smallest)
+    block = (key >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
     order = np.flatnonzero(sent)
     order = order[np.argsort(block[order].astype(np.int32), kind="stable")]
     if not len(order):
@@ -114,13 +144,15 @@ def find_factors(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     read as further copies of its text.
     """
     blocks = BLOCKS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    windows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    parts = _parts(windows, window, blocks)
     names = ["block", "hashes", "runs", "settled"]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
 
         def sent() -> pa.RecordBatch:
-            rows = list(_deal(np.concatenate(held, axis=1), blocks))
+            rows = list(_deal(np.concatenate(held, axis=1), blocks, parts))
             types = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
             columns = zip(*rows) if rows else [[]] * 4
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
@@ -147,7 +179,6 @@ def find_factors(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         rows = np.concatenate([_factors(doc[copied], place[copied], doc[other], place[other]), *settled], axis=1)
         return pa.table([pa.array(r) for r in rows], ["doc_id", "start", "windows", "from_doc", "from_start"])
 
-    windows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     return in_small_batches(windows).mapInArrow(deal, "block int, hashes binary, runs binary, settled binary").groupBy("block").applyInArrow(factor, FACTOR)
 
 

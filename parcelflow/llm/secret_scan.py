@@ -66,12 +66,16 @@ def find_secrets(text: str, tokenizer) -> list[tuple[str, int, int]]:
     for kind, (pattern, group, least) in PATTERNS.items():
         if kind != "assign" or NAMES.search(text):
             found += [(kind, *m.span()) for m in pattern.finditer(text) if len(m[group]) >= least]
+    known, passed, reach, random = sorted((s, e) for _, s, e in found), 0, 0, []
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
-        if DIGEST.fullmatch(m[0]) or any(s < end and start < e for _, s, e in found):
-            continue
-        if _is_random(m[0], tokenizer):
-            found.append(("random", start, end))
+        while passed < len(known) and known[passed][0] < end:
+            reach = max(reach, known[passed][1])
+            passed += 1
+        # A known span overlaps if one that begins before this end reaches beyond this start.
+        if reach <= start and not DIGEST.fullmatch(m[0]) and _is_random(m[0], tokenizer):
+            random.append(("random", start, end))
+    found += random
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

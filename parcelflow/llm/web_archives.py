@@ -27,6 +27,7 @@ from parcelflow.session import fresh_folder
 SKIPPABLE_MAGIC, SEEK_MAGIC = 0x184D2A5E, 0x8F92EAB1
 CRAWL_DATE = "1970-01-01T00:00:00Z"  # used when the caller has no crawl date
 ID = "urn:page:"
+TASK_BYTES = 64 << 20  # compressed bytes that a reading task takes, less if tasks would stand idle
 INDEX_SCHEMA = "page_id long, bundle string, frame_start long, frame_bytes long, record_start long, record_bytes long"
 RECORD_SCHEMA = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
@@ -95,7 +96,7 @@ class BundleWriter:
 
 
 def seek_table(bundle) -> list[tuple[int, int, int]]:
-    """(start, compressed bytes, bytes) of every frame of an open bundle."""
+    """(start, compressed bytes, bytes) of every frame of an open bundle, for readers without an index."""
     size = bundle.size()
     bundle.seek(size - 9)
     count, _, magic = struct.unpack("<IBI", bundle.read(9))
@@ -166,31 +167,34 @@ def write_archives(spark: SparkSession, pages: DataFrame, date: str = CRAWL_DATE
     return spark.read.parquet(f"{folder}/index")
 
 
-def read_archives(index: DataFrame) -> DataFrame:
+def read_archives(index: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
     """Every record of the indexed bundles, read frame by frame and checked against its digest.
 
     page_id, payload_bytes and payload_digest (both of the full payload),
-    record_type, and refers_to for revisits.
+    record_type, and refers_to for revisits. Frames are dealt to tasks of about
+    task_bytes each, whichever bundle they stand in. An empty index gives no rows.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
 
         number = lambda name: int(name[len(ID) + 1 : -1]) if name and name != f"<{ID}>" else None
-        for batch in batches:
-            for bundle in batch.column("bundle").to_pylist():
-                filesystem, path = fs.FileSystem.from_uri(bundle)
-                with filesystem.open_input_file(path) as file:
-                    for start, size, _ in seek_table(file):
-                        file.seek(start)
-                        rows = []
-                        for head, payload in parse_records(zstandard.ZstdDecompressor().decompress(file.read(size))):
-                            digest = head["WARC-Payload-Digest"].removeprefix("sha1:")
-                            if head["WARC-Type"] == "response" and payload_digest(payload) != digest:
-                                raise ValueError(f"damaged record {head['WARC-Record-ID']} in {bundle}")
-                            rows.append((number(head["WARC-Record-ID"]), head["payload_bytes"], digest, head["WARC-Type"], number(head.get("WARC-Refers-To"))))
-                        types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()]
-                        names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
-
-    return index.select("bundle").distinct().mapInArrow(read, RECORD_SCHEMA)
+        for frame in (row for batch in batches for row in batch.to_pylist()):
+            filesystem, path = fs.FileSystem.from_uri(frame["bundle"])
+            with filesystem.open_input_file(path) as file:
+                file.seek(frame["frame_start"])
+                data = zstandard.ZstdDecompressor().decompress(file.read(frame["frame_bytes"]))
+            rows = []
+            for head, payload in parse_records(data):
+                digest = head["WARC-Payload-Digest"].removeprefix("sha1:")
+                if head["WARC-Type"] == "response" and payload_digest(payload) != digest:
+                    raise ValueError(f"damaged record {head['WARC-Record-ID']} in {frame['bundle']}")
+                rows.append((number(head["WARC-Record-ID"]), head["payload_bytes"], digest, head["WARC-Type"], number(head.get("WARC-Refers-To"))))
+            types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()]
+            names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+    frames = index.select("bundle", "frame_start", "frame_bytes").distinct()
+    total = frames.agg(F.sum("frame_bytes")).first()[0] or 0
+    tasks = max(total // task_bytes + 1, index.sparkSession.sparkContext.defaultParallelism)
+    return frames.repartition(tasks, "bundle", "frame_start").mapInArrow(read, RECORD_SCHEMA)
