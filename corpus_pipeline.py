@@ -15,7 +15,8 @@ from parcelflow.session import fresh_folder
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the current quality policy."""
-    return quality.ledger(docs).where(quality.kept()).select(docs.columns)
+    rows = docs.select("text", F.struct("*").alias("document"))
+    return quality.ledger(rows).where(quality.kept()).select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,13 +33,23 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document at least once, those of small sources up to twice, in the order of the block permutations."""
-    return mixing.mix_sources(docs).orderBy("pass_no", "block_rank", "doc_id").select(docs.columns)
+    rows = docs.select("doc_id", "source", mixing.text_tokens().alias("tokens"), F.struct("*").alias("document"))
+    mixed = mixing.mix_sources(rows, tokens=F.col("tokens"))
+    return mixed.orderBy("pass_no", "block_rank", "doc_id").select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """doc_id, n_tokens, ids, and a digest of the decoded text."""
-    encoded = pieces.encode_documents(docs, tokenizer_file("piece_bpe_32k.model"))
-    return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+    """doc_id, n_tokens, ids, a digest of the decoded text, and the row's place in the files of the mixture.
+
+    Tasks read files in any order. Sorted by shard, split and place, the rows follow
+    the mixture again. The shard is null for documents that come from no written files.
+    """
+    place = [F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("int").alias("shard"),
+             F.expr("input_file_block_start()").alias("split"), F.monotonically_increasing_id().alias("place")]
+    rows = docs.select(F.struct("doc_id", *place).alias("doc_id"), "text")  # the encoder hands on any id
+    encoded = pieces.encode_documents(rows, tokenizer_file("piece_bpe_32k.model"))
+    return encoded.select("doc_id.doc_id", F.size("ids").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256"),
+                          "doc_id.shard", "doc_id.split", "doc_id.place")
 
 
 STAGES = [
