@@ -258,3 +258,35 @@ def test_stream_courier_sessions_equals_batch(spark, sf001):
     d = accepted_batch(spark, sf001, "delivery")
     want = rows_of(courier_gps_sessions(d))
     assert_same_rows(rows_of(runs.stream_courier_sessions(spark, sf001)), want)
+
+
+def made_up_messages(spark, orders=6):
+    """Orders and deliveries invented for the test, one order in each pair of messages."""
+    rows = []
+    for i in range(orders):
+        own = {"sysrundate": "2026-03-31", "order_id": i, "customer_id": f"C{i}"}
+        rows += [("orders_topic", 0, i, dt.datetime(2026, 3, 31), json.dumps(own | {"quantity": 1})),
+                 ("delivery_topic", 0, i, dt.datetime(2026, 3, 31), json.dumps(own | {"courier_id": "K"}))]
+    return spark.createDataFrame(rows, topics.MESSAGE_SCHEMA).coalesce(1)
+
+
+@pytest.fixture
+def made_up_folder(spark):
+    folder = fresh_folder(spark, "landed")
+    made_up_messages(spark).write.parquet(f"{folder}/feed_messages.parquet")
+    return folder
+
+
+@pytest.fixture
+def conformed(monkeypatch):
+    """Feeds whose messages the ingest planned to conform, one entry for each plan."""
+    feeds = []
+    monkeypatch.setattr(ingest_mod, "conform_messages", lambda df, feed: feeds.append(feed) or conform_messages(df, feed))
+    return feeds
+
+
+def test_bounded_ingest_plans_each_topic_once(spark, made_up_folder, conformed, monkeypatch):
+    monkeypatch.setattr(runs, "MESSAGES_PER_BATCH", 2)
+    rows = runs.bounded_ingest_per_batch(spark, made_up_folder).collect()
+    assert len(rows) == 12 and len({(r.topic, r.batch_id) for r in rows}) == 6
+    assert sorted(conformed) == ["delivery", "orders"]
