@@ -290,3 +290,10 @@ def test_bounded_ingest_plans_each_topic_once(spark, made_up_folder, conformed,
     rows = runs.bounded_ingest_per_batch(spark, made_up_folder).collect()
     assert len(rows) == 12 and len({(r.topic, r.batch_id) for r in rows}) == 6
     assert sorted(conformed) == ["delivery", "orders"]
+
+
+def test_resumed_ingest_plans_each_topic_once_a_run(spark, made_up_folder, conformed, monkeypatch):
+    monkeypatch.setattr(runs, "MESSAGES_PER_BATCH", 1)
+    rows = runs.resume_ingest_after_stop(spark, made_up_folder).collect()
+    assert sorted((r.topic, r.offset) for r in rows) == [(t, i) for t in ("delivery_topic", "orders_topic") for i in range(6)]
+    assert sorted(conformed) == ["delivery"] * 3 + ["orders"] * 3
