@@ -297,3 +297,28 @@ def test_resumed_ingest_plans_each_topic_once_a_run(spark, made_up_folder, confo
     rows = runs.resume_ingest_after_stop(spark, made_up_folder).collect()
     assert sorted((r.topic, r.offset) for r in rows) == [(t, i) for t in ("delivery_topic", "orders_topic") for i in range(6)]
     assert sorted(conformed) == ["delivery"] * 3 + ["orders"] * 3
+
+
+def test_filter_on_accepted_messages_parses_each_once(made_up_folder, spark):
+    rows = accepted_batch(spark, made_up_folder, "orders")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+
+
+@pytest.fixture(scope="module")
+def busy_folder(spark):
+    """A feed of 4,100 made-up messages for each topic, and no stock."""
+    folder = fresh_folder(spark, "landed")
+    made_up_messages(spark, 4100).write.parquet(f"{folder}/feed_messages.parquet")
+    spark.createDataFrame([], schemas.INVENTORY).write.parquet(f"{folder}/stock_snapshot.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("name", [
+    "stream_courier_last_location",
+])
+def test_running_aggregates_take_a_busy_feed_in_one_batch(spark, busy_folder, monkeypatch, name):
+    loads, write = set(), Tables.write_batch
+    monkeypatch.setattr(Tables, "write_batch", lambda self, df, table, load: loads.add(load) or write(self, df, table, load))
+    getattr(runs, name)(spark, busy_folder)
+    assert loads == {0}
