@@ -316,6 +316,7 @@ def busy_folder(spark):
 
 @pytest.mark.parametrize("name", [
     "stream_courier_last_location",
+    "stream_stock_alerts",
     "stream_demand_per_product",
 ])
 def test_running_aggregates_take_a_busy_feed_in_one_batch(spark, busy_folder, monkeypatch, name):
