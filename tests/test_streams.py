@@ -317,6 +317,7 @@ def busy_folder(spark):
 @pytest.mark.parametrize("name", [
     "stream_courier_last_location",
     "stream_hourly_orders",
+    "stream_courier_sessions",
     "stream_dedup_messages",
     "stream_daily_orders",
     "stream_order_delivery_join",
