@@ -15,9 +15,11 @@ streaming de-duplication on (group, order) followed by a count.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow import schemas
@@ -27,6 +29,25 @@ from parcelflow.plans.tables import Tables, ddl
 from parcelflow.streaming.ingest import conform_messages
 
 
+STORES_PER_CORE = 2
+
+
+@contextmanager
+def stores_for_cores(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in STORES_PER_CORE partitions for each core, or fewer if the session says so.
+
+    Every micro-batch commits a file for each partition of each state, however
+    few keys changed. A stream keeps its number of partitions across restarts.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(int(before), STORES_PER_CORE * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @dataclass
 class Changelog:
     """A streaming query's output table: rows per micro-batch, replay-safe."""
@@ -51,9 +72,10 @@ class Changelog:
             finally:
                 batch.unpersist()
 
-        query = (stream.writeStream.outputMode(output_mode).foreachBatch(write)
-                 .option("checkpointLocation", position)
-                 .trigger(**(trigger or {"availableNow": True})).start())
+        with stores_for_cores(stream.sparkSession):
+            query = (stream.writeStream.outputMode(output_mode).foreachBatch(write)
+                     .option("checkpointLocation", position)
+                     .trigger(**(trigger or {"availableNow": True})).start())
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()

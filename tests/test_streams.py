@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -329,3 +330,20 @@ def test_running_aggregates_take_a_busy_feed_in_one_batch(spark, busy_folder, mo
     monkeypatch.setattr(Tables, "write_batch", lambda self, df, table, load: loads.add(load) or write(self, df, table, load))
     getattr(runs, name)(spark, busy_folder)
     assert loads == {0}
+
+
+@pytest.mark.parametrize("name", ["daily_orders"])
+def test_state_is_kept_in_as_many_stores_as_the_cores_need(spark, made_up_folder, monkeypatch, name):
+    """Every micro-batch commits each store, so their number must not follow the session's shuffles."""
+    made, create = [], Tables.create
+    monkeypatch.setattr(runs.Tables, "create", lambda session: made.append(create(session)) or made[-1])
+    spark.createDataFrame([], schemas.INVENTORY).write.parquet(f"{made_up_folder}/stock_snapshot.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        getattr(runs, f"stream_{name}")(spark, made_up_folder)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    stores = [len([p for p in state.iterdir() if p.name.isdigit()]) for state in Path(made[0].location).glob("*/_position/state/*")]
+    assert stores and max(stores) == aggregates.STORES_PER_CORE * spark.sparkContext.defaultParallelism
