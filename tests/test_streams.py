@@ -332,7 +332,7 @@ def test_running_aggregates_take_a_busy_feed_in_one_batch(spark, busy_folder, mo
     assert loads == {0}
 
 
-@pytest.mark.parametrize("name", ["daily_orders", "demand_per_product", "dedup_messages", "stock_alerts", "hourly_orders"])
+@pytest.mark.parametrize("name", ["daily_orders", "demand_per_product", "dedup_messages", "stock_alerts", "hourly_orders", "order_delivery_join"])
 def test_state_is_kept_in_as_many_stores_as_the_cores_need(spark, made_up_folder, monkeypatch, name):
     """Every micro-batch commits each store, so their number must not follow the session's shuffles."""
     made, create = [], Tables.create
