@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from parcelflow import schemas
 from parcelflow.functions.columns import plain_decimal
@@ -30,22 +31,41 @@ from parcelflow.streaming.ingest import conform_messages
 
 
 STORES_PER_CORE = 2
+READS_PER_CORE = 4  # so that no core waits long for the last task
 
 
 @contextmanager
-def stores_for_cores(spark: SparkSession) -> Iterator[None]:
+def sized_for_cores(spark: SparkSession) -> Iterator[None]:
     """Streams started inside keep their state in STORES_PER_CORE partitions for each core, or fewer if the session says so.
 
     Every micro-batch commits a file for each partition of each state, however
     few keys changed. A stream keeps its number of partitions across restarts.
+    The topic's files are dealt into at least READS_PER_CORE tasks for each core, unless the session sets a number.
     """
-    name = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(name)
-    spark.conf.set(name, min(int(before), STORES_PER_CORE * spark.sparkContext.defaultParallelism))
+    cores = spark.sparkContext.defaultParallelism
+    stores, reads = "spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum"
+    before, own_reads = spark.conf.get(stores), spark.conf.get(reads, None)
+    spark.conf.set(stores, min(int(before), STORES_PER_CORE * cores))
+    if own_reads is None:
+        spark.conf.set(reads, READS_PER_CORE * cores)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        spark.conf.set(stores, before)
+        if own_reads is None:
+            spark.conf.unset(reads)
+
+
+def finish(*queries: StreamingQuery) -> None:
+    """Wait until every query has ended; the failure of one is raised and stops the others."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+            if query.exception() is not None:
+                raise query.exception()
+    finally:
+        for query in queries:
+            query.stop()
 
 
 @dataclass
@@ -58,6 +78,11 @@ class Changelog:
     def run(self, stream: DataFrame, output_mode: str = "update", trigger: dict | None = None,
             on_batch=None) -> None:
         """Run the query until the sources are drained (``availableNow`` by default)."""
+        finish(self.start(stream, output_mode, trigger, on_batch))
+
+    def start(self, stream: DataFrame, output_mode: str = "update", trigger: dict | None = None,
+              on_batch=None) -> StreamingQuery:
+        """Start the query and return it while it runs."""
         self.tables._create(self.name, ddl(stream.schema) + ", load_id BIGINT", "load_id")
         position = self.tables.position(self.name)
 
@@ -72,13 +97,10 @@ class Changelog:
             finally:
                 batch.unpersist()
 
-        with stores_for_cores(stream.sparkSession):
-            query = (stream.writeStream.outputMode(output_mode).foreachBatch(write)
-                     .option("checkpointLocation", position)
-                     .trigger(**(trigger or {"availableNow": True})).start())
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+        with sized_for_cores(stream.sparkSession):
+            return (stream.writeStream.outputMode(output_mode).foreachBatch(write)
+                    .option("checkpointLocation", position)
+                    .trigger(**(trigger or {"availableNow": True})).start())
 
     def rows(self) -> DataFrame:
         return self.tables.table(self.name).drop("load_id")

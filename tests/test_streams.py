@@ -306,6 +306,12 @@ def test_filter_on_accepted_messages_parses_each_once(made_up_folder, spark):
     assert plan.count("from_json(") == 1
 
 
+def test_each_value_of_a_message_is_converted_once(made_up_folder, spark):
+    rows = accepted_batch(spark, made_up_folder, "orders")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("as decimal(38,0)") == 3  # order_id, quantity, price
+
+
 @pytest.fixture(scope="module")
 def busy_folder(spark):
     """A feed of 4,100 made-up messages for each topic, and no stock."""
@@ -332,6 +338,12 @@ def test_running_aggregates_take_a_busy_feed_in_one_batch(spark, busy_folder, mo
     assert loads == {0}
 
 
+@pytest.mark.parametrize("name", ["stream_demand_per_product"])
+def test_running_aggregates_take_a_backlog_of_many_files_in_one_batch(spark, busy_folder, monkeypatch, name):
+    monkeypatch.setattr(runs, "MESSAGES_PER_FILE", 200)
+    test_running_aggregates_take_a_busy_feed_in_one_batch(spark, busy_folder, monkeypatch, name)
+
+
 @pytest.mark.parametrize("name", ["daily_orders", "demand_per_product", "dedup_messages", "stock_alerts", "hourly_orders", "order_delivery_join"])
 def test_state_is_kept_in_as_many_stores_as_the_cores_need(spark, made_up_folder, monkeypatch, name):
     """Every micro-batch commits each store, so their number must not follow the session's shuffles."""
