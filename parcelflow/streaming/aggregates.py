@@ -154,14 +154,14 @@ def hourly_orders(tables: Tables, orders_stream: DataFrame) -> DataFrame:
     rows = accepted(orders_stream, "orders").where(F.col("order_ts").isNotNull())
     hour = F.window("order_ts", "1 hour")
     flat = [F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")]
-    distinct = Changelog(tables, "hourly_distinct")
-    distinct.run(rows.withColumn("hour_start", F.date_trunc("hour", "order_ts"))
-                 .dropDuplicates(["hour_start", "order_id"])
-                 .groupBy(hour.alias("w")).agg(F.count("order_id").alias("orders"))
-                 .select(*flat, "orders"))
-    totals = Changelog(tables, "hourly_totals")
-    totals.run(rows.groupBy(hour.alias("w")).agg(F.count(F.lit(1)).alias("order_rows"))
-               .select(*flat, "order_rows"))
+    distinct, totals = Changelog(tables, "hourly_distinct"), Changelog(tables, "hourly_totals")
+    finish(
+        distinct.start(rows.withColumn("hour_start", F.date_trunc("hour", "order_ts"))
+                       .dropDuplicates(["hour_start", "order_id"])
+                       .groupBy(hour.alias("w")).agg(F.count("order_id").alias("orders"))
+                       .select(*flat, "orders")),
+        totals.start(rows.groupBy(hour.alias("w")).agg(F.count(F.lit(1)).alias("order_rows"))
+                     .select(*flat, "order_rows")))
     keys = ["window_start", "window_end"]
     return distinct.latest(keys).join(totals.latest(keys), keys).select(
         "window_start", "window_end", "orders", "order_rows")
