@@ -338,7 +338,7 @@ def test_running_aggregates_take_a_busy_feed_in_one_batch(spark, busy_folder, mo
     assert loads == {0}
 
 
-@pytest.mark.parametrize("name", ["stream_demand_per_product", "stream_dedup_messages", "stream_stock_alerts", "stream_hourly_orders"])
+@pytest.mark.parametrize("name", ["stream_demand_per_product", "stream_dedup_messages", "stream_stock_alerts", "stream_hourly_orders", "stream_order_delivery_join"])
 def test_running_aggregates_take_a_backlog_of_many_files_in_one_batch(spark, busy_folder, monkeypatch, name):
     monkeypatch.setattr(runs, "MESSAGES_PER_FILE", 200)
     test_running_aggregates_take_a_busy_feed_in_one_batch(spark, busy_folder, monkeypatch, name)
