@@ -228,6 +228,8 @@ def stock_alerts(tables: Tables, orders_stream: DataFrame, stock: DataFrame, run
     sink = Changelog(tables, "stock_demand")
     sink.run(day.groupBy(*keys).agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("demand")),
              on_batch=lambda batch, batch_id: tables.write_batch(alerts(batch), raised, batch_id))
+    # With its size known, a small demand is sent to the stock rows instead of shuffling them.
+    tables.spark.sql(f"ANALYZE TABLE {tables.name(sink.name)} COMPUTE STATISTICS NOSCAN")
     return alerts(sink.latest(keys)).select("product_id", "warehouse_id", "stock_level", "demand",
                                             "remaining")
 

@@ -312,6 +312,11 @@ def test_each_value_of_a_message_is_converted_once(made_up_folder, spark):
     assert plan.count("as decimal(38,0)") == 3  # order_id, quantity, price
 
 
+def test_keys_of_a_message_are_put_in_lower_case_once(made_up_folder, spark):
+    rows = accepted_batch(spark, made_up_folder, "orders")
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count(" transform(") == 1
+
+
 @pytest.fixture(scope="module")
 def busy_folder(spark):
     """A feed of 4,100 made-up messages for each topic, and no stock."""
@@ -359,3 +364,12 @@ def test_state_is_kept_in_as_many_stores_as_the_cores_need(spark, made_up_folder
         spark.conf.set("spark.sql.shuffle.partitions", before)
     stores = [len([p for p in state.iterdir() if p.name.isdigit()]) for state in Path(made[0].location).glob("*/_position/state/*")]
     assert stores and max(stores) == aggregates.STORES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def test_stock_alerts_send_a_small_demand_to_many_stock_rows(spark, made_up_folder):
+    """The stock, too large to be sent, is made up for the test."""
+    root = fresh_folder(spark, "topics")
+    topics.write_to_folder(landed.feed_messages(spark, made_up_folder), root)
+    stock = spark.range(1_000_000).selectExpr("concat('P', id) AS product_id", "'WH1' AS warehouse_id", "40 AS stock_level")
+    rows = aggregates.stock_alerts(Tables.create(spark), topics.read_folder_stream(spark, root, "orders_topic"), stock, FEED_DAY)
+    assert "BroadcastHashJoin" in rows._jdf.queryExecution().executedPlan().toString()
