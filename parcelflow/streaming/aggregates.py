@@ -30,7 +30,7 @@ from parcelflow.plans.tables import Tables, ddl
 from parcelflow.streaming.ingest import conform_messages
 
 
-STORES_PER_CORE = 2
+STORES_PER_CORE = 1  # a join keeps four state stores for each partition, and every store commits its own files
 READS_PER_CORE = 4  # so that no core waits long for the last task
 
 

@@ -366,6 +366,20 @@ def test_state_is_kept_in_as_many_stores_as_the_cores_need(spark, made_up_folder
     assert stores and max(stores) == aggregates.STORES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
+def test_stream_join_commits_four_stores_for_each_core(spark, made_up_folder, monkeypatch):
+    made, create = [], Tables.create
+    monkeypatch.setattr(runs.Tables, "create", lambda session: made.append(create(session)) or made[-1])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        runs.stream_order_delivery_join(spark, made_up_folder)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [p for p in Path(made[0].location).glob("*/_position/state/*/*") if p.name.isdigit()]
+    assert len(parts) == spark.sparkContext.defaultParallelism
+    assert all(len([s for s in p.iterdir() if s.is_dir() and s.name != "_metadata"]) == 4 for p in parts)
+
+
 def test_stock_alerts_send_a_small_demand_to_many_stock_rows(spark, made_up_folder):
     """The stock, too large to be sent, is made up for the test."""
     root = fresh_folder(spark, "topics")
