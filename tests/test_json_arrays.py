@@ -59,3 +59,17 @@ def test_one_file_is_shared_among_tasks(spark, tmp_path):
         assert elements.count() == 2000 and files.first().valid
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_results_are_stored_once_worked_out(spark, tmp_path):
+    """Elements and files are read several times, so neither may go back to the cuts of the texts."""
+    (tmp_path / "one.json").write_text('[{"order_id": 1}, {"order_id": null}, {"order_id": 1}, {}]')
+    (tmp_path / "cut_off.json").write_text('[{"order_id": 1}, {"order_id": 2')  # deliberately broken
+    (tmp_path / "nothing.json").write_text("")
+    elements, files = read_json_arrays(spark, str(tmp_path))
+    for rows in (elements, files):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert "Aggregate" not in plan and "Window" not in plan and "Join" not in plan
+    assert {r.file.rsplit("/")[-1]: r.valid for r in files.collect()} == {"one.json": True, "cut_off.json": False}
+    one = elements.where("file like '%one.json'").orderBy("position")
+    assert [json.loads(r.record) for r in one.collect()] == [{"order_id": 1}, {"order_id": None}, {"order_id": 1}, {}]
