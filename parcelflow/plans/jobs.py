daily_orders_with_history: leave backfilled records where they are

Symptom: every record of the history dumps was shuffled by file name to learn whether its file loads, so the records of one large file met in one task, and was shuffled again by run date for the write.
Evidence: 17 exchanges; over 0.06 GB of input 76 MB of shuffle written and read. The planner did not know that the table of file outcomes is small, as a checkpoint does not tell its size.
Fix: the outcomes are stored as a file and read back, with their real size. The planner sends them to the records while they are small and still shuffles if they ever are not.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 584 -> 531 s, shuffle 0.79 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1786 -> 1709 s, shuffle 4.76 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 56 -> 30 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 567 -> 491 s, shuffle 0.78 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -22,6 +22,7 @@ from parcelflow.functions.conform import (
 )
 from parcelflow.operators import catalogue, customers, dashboards, facts, history, inventory
 from parcelflow.plans.tables import Tables
+from parcelflow.session import fresh_folder
 from parcelflow.sources import files as landing
 from parcelflow.sources import topics
 from parcelflow.sources.json_arrays import read_json_arrays
@@ -123,6 +124,17 @@ def backfill_outcomes(records: DataFrame) -> DataFrame:
                            .alias("rows_loaded"))
 
 
+def stored_outcomes(tables: Tables, records: DataFrame) -> DataFrame:
+    """The outcome of every history file, worked out once.
+
+    It is read back from a file: that tells the planner its size, which a checkpoint does not. So the
+    planner sends a small one to the records, instead of shuffling the records to meet it.
+    """
+    outcomes, path = backfill_outcomes(records), fresh_folder(tables.spark, "outcomes")
+    outcomes.write.parquet(path)
+    return tables.spark.read.schema(outcomes.schema).parquet(path)
+
+
 def loaded_rows(records: DataFrame, outcomes: DataFrame, target: str) -> DataFrame:
     """Typed rows of the files of one target that loaded in full."""
     ok = outcomes.where((F.col("outcome") == "loaded") & (F.col("target_table") == target)).select("file_name")
@@ -138,7 +150,7 @@ def backfill_tables(tables: Tables, files: DataFrame) -> DataFrame:
     judging and appending read the file bodies a single time.
     """
     records = parse_history_files(files).checkpoint(eager=True)
-    outcomes = backfill_outcomes(records).checkpoint(eager=True)
+    outcomes = stored_outcomes(tables, records)
     for target in schemas.TABLE_SCHEMAS:
         n = tables.append(loaded_rows(records, outcomes, target), target)
         log.info("backfill %s: %d rows", target, n)

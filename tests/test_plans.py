@@ -72,3 +72,20 @@ def test_scans_are_pruned(spark, sf001):
 def test_baskets_and_top_products_read_order_columns_once(spark, sf001):
     assert plan_of(r.courier_gps_sessions(spark, sf001)).count("Location:") == 1
     assert "Window" not in plan_of(r.approx_top_products(spark, sf001))
+
+
+def test_backfill_sends_file_outcomes_to_the_records(spark):
+    """The records of a file need not meet in one task to learn whether the file loads."""
+    files = spark.createDataFrame([
+        # Made-up dumps: repeated records and nulls load, a broken file does not.
+        ("history/orders/2026-02-01/a.json", '[{"order_id": 1}, {"order_id": 1}, {"order_id": null}]'),
+        ("history/orders/2026-02-01/b.json", '[{"order_id": 2}, {"order'),
+        ("history/orders/2026-02-02/c.json", None), (None, '[{"order_id": 3}]')], "file_name string, body string")
+    tables = Tables.create(spark)
+    outcomes = jobs.backfill_tables(tables, files)
+    assert {r.file_name[-6:]: (r.outcome, r.rows_loaded) for r in outcomes.collect()} == {
+        "a.json": ("loaded", 3), "b.json": ("invalid", 0), "c.json": ("empty", 0)}
+    assert sorted([r.order_id for r in tables.table("orders").collect()], key=str) == [1, 1, None]
+    rows = jobs.loaded_rows(jobs.parse_history_files(files).checkpoint(), outcomes, "orders")
+    assert "BroadcastHashJoin" in plan_of(rows) and "SortMergeJoin" not in plan_of(rows)
+    assert jobs.backfill_tables(tables, files.limit(0)).count() == 0
