check_migrated_facts: parse only the fact dumps, and parse them once

Symptom: checking the fact dumps parsed every history file, those of orders, deliveries and stock too, and worked out the records of each file twice, the second time only to tell the file's shape. Shuffle grew faster than the input.
Evidence: over ten times the rows (0.009 against 0.002 GB of tables), CPU rose from 4.2 to 22.4 seconds and shuffle from 0.55 to 5.53 MB, powers of about 1.1 and 1.5 of the input's size.
Fix: files are chosen by name before they are parsed. A file's parsed value and its records are columns of their own, from which the shape is told. File outcomes are stored with their size, so the records are not shuffled to meet them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 342 -> 162 s, shuffle 0.06 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 68 -> 34 MB; at 6 GB of input CPU 1025 -> 298 s, shuffle 0.33 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 48 -> 7 s, peak JVM execution memory of a task 185 -> 71 MB; with hot keys, at 1 GB of input CPU 333 -> 177 s, shuffle 0.06 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 68 -> 34 MB.

@@ -87,10 +87,9 @@ def merge_catalogue_export(tables: Tables, documents: DataFrame, files: DataFram
 
 def parse_history_files(files: DataFrame) -> DataFrame:
     """One row per record of every history file: file, target table, position, raw record, shape."""
-    elements, shape = landing.json_array_elements(F.col("body"))
-    per_file = (files.select("file_name", landing.history_target(F.col("file_name")).alias("target_table"),
-                             elements.alias("elements"), shape.alias("shape"))
-                .where(F.col("target_table").isNotNull()))
+    per_file = landing.json_array_elements(
+        files.select("file_name", landing.history_target(F.col("file_name")).alias("target_table"), "body")
+        .where(F.col("target_table").isNotNull()))
     return per_file.select("file_name", "target_table", "shape",
                            F.posexplode_outer("elements").alias("position", "record"))
 
@@ -180,8 +179,9 @@ def check_migrated_facts(tables: Tables, files: DataFrame) -> DataFrame:
     label; NULL reads as ''. The differing records go to ``facts_review``, with
     the expected values beside the stored ones.
     """
-    records = parse_history_files(files).checkpoint(eager=True)
-    outcomes = backfill_outcomes(records).checkpoint(eager=True)
+    dumps = files.where(landing.history_target(F.col("file_name")) == "masterdata")
+    records = parse_history_files(dumps).checkpoint(eager=True)
+    outcomes = stored_outcomes(tables, records)
     stored = loaded_rows(records, outcomes, "masterdata").checkpoint(eager=True)  # converts each record once
     text = lambda c: F.coalesce(c, F.lit(""))
     kept = stored.withColumns({f"stored_{c}": text(F.col(c)) for c in facts.STATUS_COLUMNS})

@@ -89,3 +89,18 @@ def test_backfill_sends_file_outcomes_to_the_records(spark):
     rows = jobs.loaded_rows(jobs.parse_history_files(files).checkpoint(), outcomes, "orders")
     assert "BroadcastHashJoin" in plan_of(rows) and "SortMergeJoin" not in plan_of(rows)
     assert jobs.backfill_tables(tables, files.limit(0)).count() == 0
+
+
+def test_history_files_are_parsed_once_and_only_where_needed(spark, monkeypatch):
+    record = '{"sysrundate": %s, "order_id": 1, "ordercycle_indicator": "%s"}'
+    # Made-up dumps: a repeated record, one without a run date, and files of other tables.
+    files = spark.createDataFrame([
+        ("history/masterdata/a.json", "[" + ", ".join([record % ('"2026-02-01"', "x")] * 2 + [record % ("null", "")]) + "]"),
+        ("history/masterdata/b.json", ""), ("history/orders/2026-02-01/a.json", '[{"order_id": 1}]'), (None, "[{}]")],
+        "file_name string, body string")
+    assert plan_of(jobs.parse_history_files(files)).count("lambdafunction(") == 1
+    parse, parsed = jobs.parse_history_files, []
+    monkeypatch.setattr(jobs, "parse_history_files", lambda rows: parsed.append(rows) or parse(rows))
+    got = {tuple(r) for r in jobs.check_migrated_facts(Tables.create(spark), files).collect()}
+    assert got == {(dt.date(2026, 2, 1), "x", "", 2, 2), (None, "", "", 1, 0)}
+    assert sorted(r.file_name for r in parsed[0].collect()) == ["history/masterdata/a.json", "history/masterdata/b.json"]
